@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.functions.sqltext import SqlChain, ident, in_list, lit
 from tidewire.functions.contracts import (
     FALSE_WORDS,
     MAX_TIME_MS,
@@ -64,163 +65,165 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<_:variant>").isNotNull()
 
 
-def decimal_places(int_part: Column, frac: Column, exp_text: Column) -> Column:
-    """Decimal places needed to write a number exactly, from its text parts.
+_DIGIT_START = in_list(["-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9"])
+
+
+def _fast_decimal(limit: int) -> str:
+    """Plain unsigned decimal text with at most 8 places and fewer integer
+    digits than ``limit`` has zeros: surely exact and in range."""
+    digits = len(str(limit)) - 1
+    return f"^[0-9]{{1,{digits}}}([.][0-9]{{0,8}})?$"
+
+
+def _places_sql(int_part: str, frac: str, exp_text: str) -> str:
+    """SQL: decimal places needed to write a number exactly, from its text parts.
 
     ``1.50`` needs 1, ``1.5e-8`` needs 9, ``1200e-2`` needs 0.  Null when the
     exponent does not fit an int.
     """
-    exp = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")).cast("bigint")
-    digits = F.concat(int_part, frac)
-    significant = F.rtrim(digits, F.lit("0"))
-    trailing_zeros = (F.length(digits) - F.length(significant)).cast("bigint")
-    places = F.length(frac).cast("bigint") - exp - trailing_zeros
-    return F.when(F.ltrim(significant, F.lit("0")) == "", F.lit(0).cast("bigint")).otherwise(
-        F.greatest(places, F.lit(0).cast("bigint"))
-    )
-
-
-def _is_number_char(c: Column) -> Column:
-    return c.isin("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
+    exp = f"CAST(CASE WHEN {exp_text} = '' THEN 0 ELSE try_cast({exp_text} AS int) END AS bigint)"
+    digits = f"concat({int_part}, {frac})"
+    trailing = f"(length({digits}) - length(trim(TRAILING '0' FROM {digits})))"
+    return (f"CASE WHEN trim(BOTH '0' FROM {digits}) = '' THEN CAST(0 AS bigint) "
+            f"ELSE greatest(CAST(length({frac}) AS bigint) - {exp} - {trailing}, CAST(0 AS bigint)) END")
 
 
-def check_fields(df: DataFrame, payload: str, fields, prefix: str, active: Column) -> DataFrame:
+def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str) -> SqlChain:
     """Add ``<prefix><column>`` (typed value, null on error) and
     ``<prefix><column>__code`` (error code or null) for every field.
 
-    Fields are only evaluated on rows where ``active`` is true.  The JSON kind
-    of a value is read from the first character of its JSON text: a quote for
-    strings, t/f for booleans, n for null, a digit or minus for numbers.
+    ``active`` is a SQL condition; fields are only evaluated where it holds.
+    The JSON kind of a value is read from the first character of its JSON
+    text: a quote for strings, t/f for booleans, n for null, a digit or minus
+    for numbers.  Every step is one ``selectExpr`` (SQL text), each naming its
+    intermediate columns, so sub-results are computed once per row and the
+    plan is built with a handful of calls whatever the number of fields.
     """
     n = {f.column: f"{prefix}{f.column}" for f in fields}
-    # Each step keeps only what later steps read, so a step never carries more
-    # than ~60 columns and stays inside one whole-stage-codegen function.
 
-    def step(frame: DataFrame, cols: list[Column], drop: tuple[str, ...] = ()) -> DataFrame:
-        kept = [F.col(c) for c in frame.columns if not any(c.endswith(sfx) for sfx in drop)]
-        return frame.select(*kept, *cols)
+    def step(ch: SqlChain, exprs: list[str], drop: tuple[str, ...] = ()) -> SqlChain:
+        pairs = [tuple(reversed(e.rsplit(" AS ", 1))) for e in exprs]
+        gone = tuple(c for c in ch.columns if c.startswith(prefix) and any(c.endswith(sfx) for sfx in drop))
+        return ch.select(pairs, drop=gone)
 
-    # 1. the raw variant of each field, wire key first
+    # 1. one struct cast per group of keys, then the raw variant of each field
     groups = key_groups(fields)
-    df = step(df, [F.when(active, read_keys(F.col(payload), g)).alias(f"{prefix}_keys{i}") for i, g in enumerate(groups)])
     where = {k: f"{prefix}_keys{i}" for i, g in enumerate(groups) for k in g}
-    df = step(df, [
-        F.coalesce(F.col(where[f.wire]).getField(f.wire), F.col(where[f.column]).getField(f.column)).alias(n[f.column] + "__v")
+    chain = step(chain, [
+        f"CASE WHEN {active} THEN try_variant_get({payload}, '$', "
+        f"{lit('struct<' + ','.join(ident(k) + ':variant' for k in g) + '>')}) END AS {prefix}_keys{i}"
+        for i, g in enumerate(groups)
+    ])
+    chain = step(chain, [
+        f"coalesce({where[f.wire]}.{ident(f.wire)}, {where[f.column]}.{ident(f.column)}) AS {n[f.column]}__v"
         for f in fields
     ])
-    df = df.drop(*[f"{prefix}_keys{i}" for i in range(len(groups))])
+    chain = chain.drop(*[f"{prefix}_keys{i}" for i in range(len(groups))])
 
-    # 2. its JSON kind (null when absent) and its text when a string or a number
-    cols = []
+    # 2. JSON text, then kind (null when absent) and text when a string or a number
+    chain = step(chain, [f"to_json({n[f.column]}__v) AS {n[f.column]}__j" for f in fields])
+    exprs = []
     for f in fields:
         c = n[f.column]
-        v = F.col(c + "__v")
-        j = F.to_json(v)
-        cols.append(F.substring(j, 1, 1).alias(c + "__k"))
-        cols.append(F.when(F.substring(j, 1, 1) == '"', F.try_variant_get(v, "$", "string"))
-                    .when(_is_number_char(F.substring(j, 1, 1)), j).alias(c + "__t"))
-    df = step(df, cols, drop=("__v",))
-
-    # 3. numeric text split into integer digits, fraction digits and exponent
-    cols = []
-    for f in fields:
-        if f.kind == "string":
-            continue
+        kind = f"substr({c}__j, 1, 1)"
+        exprs.append(f"{kind} AS {c}__k")
+        exprs.append(f"CASE WHEN {kind} = '\"' THEN try_variant_get({c}__v, '$', 'string') "
+                     f"WHEN {kind} IN {_DIGIT_START} THEN {c}__j END AS {c}__t")
+    chain = step(chain, exprs, drop=("__v", "__j"))
+
+    # 3. numeric text: plain decimals that surely fit take a fast path; any
+    #    other number is split into digits, fraction and exponent to count
+    #    its decimal places exactly
+    numeric = [f for f in fields if f.kind != "string"]
+    exprs = []
+    for f in numeric:
         c = n[f.column]
-        k, t = F.col(c + "__k"), F.col(c + "__t")
         if f.kind == "long":
-            # whole JSON integers and integer strings take the fast path
-            needs_parts = _is_number_char(k) & ~t.rlike(INTEGER)
+            needs = f"{c}__k IN {_DIGIT_START} AND NOT {c}__t RLIKE {lit(INTEGER)}"
+            exprs.append(f"false AS {c}__fast")
+        elif f.kind == "decimal":
+            fast = lit(_fast_decimal(f.limit))
+            needs = f"{c}__t IS NOT NULL AND NOT coalesce({c}__t RLIKE {fast}, false)"
+            exprs.append(f"coalesce({c}__t RLIKE {fast}, false) AS {c}__fast")
         else:
-            needs_parts = t.isNotNull()
-        numeric = F.when(needs_parts, t.rlike(NUMBER))
-        lower = F.lower(t)
-        mantissa = F.translate(F.split_part(lower, F.lit("e"), F.lit(1)), "+-", "")
-        cols += [
-            numeric.alias(c + "__num"),
-            F.when(numeric, F.split_part(mantissa, F.lit("."), F.lit(1))).alias(c + "__int"),
-            F.when(numeric, F.split_part(mantissa, F.lit("."), F.lit(2))).alias(c + "__frac"),
-            F.when(numeric, F.split_part(lower, F.lit("e"), F.lit(2))).alias(c + "__exp"),
-        ]
-    df = step(df, cols)
+            needs = f"{c}__t IS NOT NULL"
+            exprs.append(f"false AS {c}__fast")
+        exprs.append(f"CASE WHEN {needs} THEN {c}__t RLIKE {lit(NUMBER)} END AS {c}__num")
+    chain = step(chain, exprs)
+    exprs = []
+    for f in numeric:
+        c = n[f.column]
+        mantissa = f"translate(split_part(lower({c}__t), 'e', 1), '+-', '')"
+        exprs.append(f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 1) END AS {c}__int")
+        exprs.append(f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 2) END AS {c}__frac")
+        exprs.append(f"CASE WHEN {c}__num THEN split_part(lower({c}__t), 'e', 2) END AS {c}__exp")
+    chain = step(chain, exprs)
+    chain = step(chain, [f"CASE WHEN {n[f.column]}__num THEN "
+                   f"{_places_sql(f'{n[f.column]}__int', f'{n[f.column]}__frac', f'{n[f.column]}__exp')} END "
+                   f"AS {n[f.column]}__pl" for f in numeric], drop=("__int", "__frac", "__exp"))
 
     # 4. accepted form, range check and candidate value
-    cols = []
+    exprs = []
     for f in fields:
         c = n[f.column]
-        k, t = F.col(c + "__k"), F.col(c + "__t")
+        k, t, num, pl = f"{c}__k", f"{c}__t", f"coalesce({c}__num, false)", f"{c}__pl"
         if f.kind == "string":
-            form_ok, value, range_ok = k == '"', t, F.lit(True)
+            form, rng, val = f"{k} = '\"'", "true", t
+        elif f.kind == "long":
+            plain = f"coalesce({t} RLIKE {lit(INTEGER)}, false)"
+            form = f"{k} IN ('t', 'f') OR {plain} OR ({num} AND {pl} = 0)"
+            val = (f"CASE WHEN {k} IN ('t', 'f') THEN CASE WHEN {k} = 't' THEN 1L ELSE 0L END "
+                   f"WHEN {plain} THEN try_cast({t} AS bigint) "
+                   f"ELSE try_cast(try_cast({t} AS decimal(38,0)) AS bigint) END")
+            rng = f"({val}) IS NOT NULL"
+        elif f.kind == "decimal":
+            wide = f"try_cast({t} AS decimal(38,8))"
+            fast = f"{c}__fast"
+            form = f"{fast} OR {num}"
+            rng = f"({fast} OR ({pl} IS NOT NULL AND {pl} <= 8 AND {wide} IS NOT NULL AND abs({wide}) < {f.limit}))"
+            val = f"CASE WHEN {rng} THEN {wide} END"
+        elif f.kind == "boolean":
+            whole = f"CASE WHEN {num} AND {pl} = 0 THEN try_cast({t} AS decimal(38,0)) END"
+            form = (f"{k} IN ('t', 'f') OR ({k} = '\"' AND lower({t}) IN {in_list(TRUE_WORDS + FALSE_WORDS)}) "
+                    f"OR ({k} IN {_DIGIT_START} AND ({whole}) IN (0, 1))")
+            val = (f"CASE WHEN {k} IN ('t', 'f') THEN {k} = 't' "
+                   f"WHEN {k} = '\"' THEN lower({t}) IN {in_list(TRUE_WORDS)} ELSE ({whole}) = 1 END")
+            rng = "true"
         else:
-            num = F.coalesce(F.col(c + "__num"), F.lit(False))
-            places = decimal_places(F.col(c + "__int"), F.col(c + "__frac"), F.col(c + "__exp"))
-            if f.kind == "long":
-                plain = t.rlike(INTEGER)
-                form_ok = k.isin("t", "f") | plain | (num & (places == 0))
-                value = (
-                    F.when(k.isin("t", "f"), F.when(k == "t", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-                    .when(plain, t.try_cast("bigint"))
-                    .otherwise(t.try_cast("decimal(38,0)").try_cast("bigint"))
-                )
-                range_ok = value.isNotNull()
-            elif f.kind == "decimal":
-                form_ok = num
-                wide = t.try_cast("decimal(38,8)")
-                range_ok = places.isNotNull() & (places <= 8) & wide.isNotNull() & (F.abs(wide) < F.lit(f.limit))
-                value = F.when(range_ok, wide)
-            elif f.kind == "boolean":
-                lower = F.lower(t)
-                whole = F.when(num & (places == 0), t.try_cast("decimal(38,0)"))
-                form_ok = (
-                    k.isin("t", "f")
-                    | ((k == '"') & lower.isin(*TRUE_WORDS, *FALSE_WORDS))
-                    | (_is_number_char(k) & whole.isin(0, 1))
-                )
-                value = (
-                    F.when(k.isin("t", "f"), k == "t")
-                    .when(k == '"', lower.isin(*TRUE_WORDS))
-                    .otherwise(whole == 1)
-                )
-                range_ok = F.lit(True)
-            else:
-                raise ValueError(f"unknown field kind {f.kind!r}")
-        cols.append(F.coalesce(form_ok, F.lit(False)).alias(c + "__form"))
-        cols.append(F.coalesce(range_ok, F.lit(False)).alias(c + "__range"))
-        cols.append(value.cast(f.sql_type).alias(c + "__val"))
-    df = step(df, cols, drop=("__t", "__num", "__int", "__frac", "__exp"))
+            raise ValueError(f"unknown field kind {f.kind!r}")
+        exprs.append(f"coalesce({form}, false) AS {c}__form")
+        exprs.append(f"coalesce({rng}, false) AS {c}__range")
+        exprs.append(f"CAST({val} AS {f.sql_type}) AS {c}__val")
+    chain = step(chain, exprs, drop=("__t", "__num", "__pl", "__fast"))
 
     # 5. the first failing check, and the typed value when there is none
-    cols = []
+    exprs = []
     for f in fields:
         c = n[f.column]
-        value = F.col(c + "__val")
-        code = (
-            F.when(F.col(c + "__k").isNull(), F.lit("missing"))
-            .when(~F.col(c + "__form"), F.lit("bad_type"))
-            .when(~F.col(c + "__range"), F.lit("out_of_range"))
-        )
+        val = f"{c}__val"
+        whens = [f"WHEN {c}__k IS NULL THEN 'missing'", f"WHEN NOT {c}__form THEN 'bad_type'",
+                 f"WHEN NOT {c}__range THEN 'out_of_range'"]
         if f.rule == "positive":
-            code = code.when(~F.coalesce(value > 0, F.lit(False)), F.lit("not_positive"))
+            whens.append(f"WHEN NOT coalesce({val} > 0, false) THEN 'not_positive'")
         elif f.rule == "non_negative":
-            code = code.when(~F.coalesce(value >= 0, F.lit(False)), F.lit("negative"))
+            whens.append(f"WHEN NOT coalesce({val} >= 0, false) THEN 'negative'")
         elif f.rule == "time":
-            code = code.when(~F.coalesce(value.between(MIN_TIME_MS, MAX_TIME_MS), F.lit(False)), F.lit("implausible_time"))
-        if f.rule == "upper":
-            value = F.upper(value)
-        cols.append(F.when(active, code).alias(c + "__code"))
-        cols.append(value.alias(c))
-    return step(df, cols, drop=("__k", "__form", "__range", "__val"))
+            whens.append(f"WHEN NOT coalesce({val} BETWEEN {MIN_TIME_MS} AND {MAX_TIME_MS}, false) "
+                         f"THEN 'implausible_time'")
+        exprs.append(f"CASE WHEN {active} THEN CASE {' '.join(whens)} END END AS {c}__code")
+        exprs.append(f"{'upper(' + val + ')' if f.rule == 'upper' else val} AS {c}")
+    return step(chain, exprs, drop=("__k", "__form", "__range", "__val"))
 
 
-def error_list(fields, prefix: str) -> Column:
-    """Ordered ``column:code`` entries of the fields that failed.
+def error_list_sql(fields, prefix: str) -> str:
+    """SQL: ordered ``column:code`` entries of the fields that failed.
 
     Built by concatenating one- or zero-element arrays (no lambda function, so
     the projection stays in generated code).
     """
-    empty = F.array().cast("array<string>")
-    parts = []
-    for f in fields:
-        code = F.col(f"{prefix}{f.column}__code")
-        parts.append(F.when(code.isNotNull(), F.array(F.concat(F.lit(f.column + ":"), code))).otherwise(empty))
-    return F.concat(*parts)
+    parts = [
+        f"CASE WHEN {prefix}{f.column}__code IS NOT NULL "
+        f"THEN array(concat({lit(f.column + ':')}, {prefix}{f.column}__code)) ELSE CAST(array() AS array<string>) END"
+        for f in fields
+    ]
+    return f"concat({', '.join(parts)})"

@@ -21,20 +21,11 @@ pushes down, cannot copy the parse into every predicate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewire.functions.contracts import QUOTE, TRADE
-from tidewire.functions.coerce import check_fields, error_list, is_object
-from tidewire.functions.jsonio import (
-    ROUTES,
-    as_frame,
-    decode_status,
-    frame_payload,
-    route,
-    stream_name,
-    stream_type,
-    strict_json,
-)
+from tidewire.functions.coerce import check_fields, error_list_sql
+from tidewire.functions.jsonio import ROUTES
+from tidewire.functions.sqltext import SqlChain, ident, in_list
 
 CLASSIFY_COLUMNS = [
     "decode", "stream", "stream_type", "route", "payload",
@@ -44,66 +35,67 @@ CLASSIFY_COLUMNS = [
 STATUSES = ("accepted", "malformed_json", "bad_frame", "unknown_stream", "invalid_payload")
 
 
+def _strict_parse_sql(text: str) -> str:
+    """SQL: struct of the text parsed inside ``[<text>,<hash>]`` and the hash
+    (see ``tidewire.functions.jsonio.strict_json``)."""
+    t = ident(text)
+    return (f"named_struct('w', try_parse_json(concat('[', {t}, ',', CAST(xxhash64({t}) AS string), ']')), "
+            f"'h', xxhash64({t}))")
+
+
+def _decode(chain: SqlChain, text: str) -> SqlChain:
+    base = list(chain.columns)
+    # The parse sits below a generator: filters on its results are not pushed
+    # beneath it, so the JSON is parsed exactly once per frame.
+    chain.generate(f"explode(array({_strict_parse_sql(text)})) AS _p", ["_p"])
+    chain.select([("_doc", "CASE WHEN try_variant_get(_p.w, '$[1]', 'bigint') = _p.h "
+                           "THEN try_variant_get(_p.w, '$[0]', 'variant') END")], keep=base)
+    chain.select([("_frame", "try_variant_get(_doc, '$', 'struct<stream:variant,data:variant>')")])
+    chain.select([("decode", "CASE WHEN _doc IS NULL THEN 'malformed_json' WHEN _frame IS NULL THEN 'bad_frame' "
+                             "WHEN _frame.stream IS NOT NULL AND schema_of_variant(_frame.stream) <> 'STRING' "
+                             "THEN 'bad_frame' ELSE 'ok' END")])
+    chain.select([
+        ("stream", "CASE WHEN decode = 'ok' THEN coalesce(try_variant_get(_frame.stream, '$', 'string'), '') END"),
+        ("payload", "CASE WHEN decode = 'ok' THEN coalesce(_frame.data, _doc) END"),
+    ], keep=base + ["decode"])
+    chain.select([("stream_type", "CASE WHEN contains(stream, '@') THEN substring_index(stream, '@', -1) END")])
+    chain.select([("route", f"CASE WHEN decode = 'ok' THEN CASE WHEN stream_type IN {in_list(ROUTES)} "
+                            f"THEN stream_type ELSE 'unknown' END END")])
+    return chain.select([], keep=base + ["decode", "stream", "stream_type", "route", "payload"])
+
+
 def decode_frames(frames: DataFrame, text: str = "value") -> DataFrame:
     """Add decode, stream, stream_type, route and payload to every row."""
-    base = [F.col(c) for c in frames.columns]
-    parsed = frames.select(*base, F.explode(F.array(strict_json(F.col(text)))).alias("_doc"))
-    framed = parsed.select(*base, "_doc", as_frame(F.col("_doc")).alias("_frame"))
-    doc, frame = F.col("_doc"), F.col("_frame")
-    decoded = framed.select(
-        *base,
-        decode_status(doc, frame).alias("decode"),
-        F.when(decode_status(doc, frame) == "ok", stream_name(frame)).alias("stream"),
-        F.when(decode_status(doc, frame) == "ok", frame_payload(doc, frame)).alias("payload"),
-    )
-    return decoded.select(
-        *base,
-        "decode",
-        "stream",
-        stream_type(F.col("stream")).alias("stream_type"),
-        F.when(F.col("decode") == "ok", route(stream_type(F.col("stream")))).alias("route"),
-        "payload",
-    )
+    return _decode(SqlChain(frames), text).build()
 
 
 def classify(frames: DataFrame, text: str = "value") -> DataFrame:
     """Classify every row of ``frames`` (any columns, frame text in ``text``)."""
-    base = [F.col(c) for c in frames.columns]
-    decoded = decode_frames(frames, text)
-    route_col = F.col("route")
-    is_trade = route_col == "aggTrade"
-    is_quote = route_col == "bookTicker"
-    decoded = decoded.select(
-        "*", F.when(route_col.isin(*ROUTES), is_object(F.col("payload"))).alias("_obj")
-    )
-    checked = check_fields(decoded, "payload", TRADE, "_t_", is_trade & F.col("_obj"))
-    checked = check_fields(checked, "payload", QUOTE, "_q_", is_quote & F.col("_obj"))
-    errors = (
-        F.when(~F.col("_obj"), F.array(F.lit("payload:bad_type")))
-        .when(is_trade, error_list(TRADE, "_t_"))
-        .when(is_quote, error_list(QUOTE, "_q_"))
-    )
-    staged = checked.select(
-        *base, "decode", "stream", "stream_type", "route", "payload",
-        errors.alias("_errors"),
-        F.struct(*[F.col(f"_t_{f.column}").alias(f.column) for f in TRADE]).alias("_trade"),
-        F.struct(*[F.col(f"_q_{f.column}").alias(f.column) for f in QUOTE]).alias("_quote"),
-    )
-    status = (
-        F.when(F.col("decode") != "ok", F.col("decode"))
-        .when(route_col == "unknown", F.lit("unknown_stream"))
-        .when(F.size("_errors") > 0, F.lit("invalid_payload"))
-        .otherwise(F.lit("accepted"))
-    )
-    accepted = status == "accepted"
-    out = staged.select(
-        *base, "decode", "stream", "stream_type", "route", "payload",
-        status.alias("status"),
-        F.when(status == "invalid_payload", F.col("_errors"))
-        .otherwise(F.array().cast("array<string>")).alias("errors"),
-        F.when(accepted & is_trade, F.col("_trade")).alias("trade"),
-        F.when(accepted & is_quote, F.col("_quote")).alias("quote"),
-    )
+    base = list(frames.columns)
+    chain = _decode(SqlChain(frames), text)
+    chain.select([("_obj", f"CASE WHEN route IN {in_list(ROUTES)} THEN "
+                           f"try_variant_get(payload, '$', 'struct<_:variant>') IS NOT NULL END")])
+    check_fields(chain, "payload", TRADE, "_t_", "route = 'aggTrade' AND _obj")
+    check_fields(chain, "payload", QUOTE, "_q_", "route = 'bookTicker' AND _obj")
+    trade = "named_struct(" + ", ".join(f"'{f.column}', _t_{f.column}" for f in TRADE) + ")"
+    quote = "named_struct(" + ", ".join(f"'{f.column}', _q_{f.column}" for f in QUOTE) + ")"
+    decoded = base + ["decode", "stream", "stream_type", "route", "payload"]
+    chain.select([
+        ("_errors", "CASE WHEN NOT _obj THEN array('payload:bad_type') "
+                    f"WHEN route = 'aggTrade' THEN {error_list_sql(TRADE, '_t_')} "
+                    f"WHEN route = 'bookTicker' THEN {error_list_sql(QUOTE, '_q_')} END"),
+        ("_trade", trade),
+        ("_quote", quote),
+    ], keep=decoded)
+    chain.select([("status", "CASE WHEN decode <> 'ok' THEN decode WHEN route = 'unknown' THEN 'unknown_stream' "
+                             "WHEN size(_errors) > 0 THEN 'invalid_payload' ELSE 'accepted' END")])
+    chain.select([
+        ("errors", "CASE WHEN status = 'invalid_payload' THEN _errors ELSE CAST(array() AS array<string>) END"),
+        ("trade", "CASE WHEN status = 'accepted' AND route = 'aggTrade' THEN _trade END"),
+        ("quote", "CASE WHEN status = 'accepted' AND route = 'bookTicker' THEN _quote END"),
+    ], keep=decoded + ["status"])
     # Generator barrier: later filters on status/route stay above this point
     # instead of re-evaluating the contract checks inside each predicate.
-    return out.select(F.inline(F.array(F.struct(*out.columns))))
+    cols = list(chain.columns)
+    chain.generate(f"inline(array(struct({', '.join(ident(c) for c in cols)})))", cols, keep=[])
+    return chain.build()

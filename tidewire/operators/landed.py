@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import values as V
 from tidewire.functions.coerce import check_fields
+from tidewire.functions.sqltext import SqlChain
 from tidewire.functions.contracts import QUOTE, TRADE
 from tidewire.operators.dedup import keep_first
 from tidewire.schemas import ENVELOPE_COLUMNS
@@ -56,8 +57,10 @@ def rekey(store: DataFrame, target_version: str) -> DataFrame:
     )
     trade_id = [f for f in TRADE if f.column == "agg_trade_id"]
     quote_id = [f for f in QUOTE if f.column == "update_id"]
-    one = check_fields(one, "_payload", trade_id, "_t_", F.col("event_type") == "aggTrade")
-    one = check_fields(one, "_payload", quote_id, "_q_", F.col("event_type") == "bookTicker")
+    chain = SqlChain(one)
+    check_fields(chain, "_payload", trade_id, "_t_", "event_type = 'aggTrade'")
+    check_fields(chain, "_payload", quote_id, "_q_", "event_type = 'bookTicker'")
+    one = chain.build()
     key = V.dedup_key(F.col("partition_key"), F.coalesce("_t_agg_trade_id", "_q_update_id"))
     new_id = F.when(F.col("schema_version") == target_version, F.col("event_id")).otherwise(
         V.event_id(F.col("event_type"), key, target_version))
