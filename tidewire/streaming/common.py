@@ -18,7 +18,7 @@ class StreamReport:
     output_paths: list[str]
     checkpoints: list[str]
     rows_dropped_late: dict[str, int] = field(default_factory=dict)
-    batches: int = 0
+    batches: int = 0  # micro-batches that read input rows
 
 
 def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
@@ -55,7 +55,8 @@ def run(query: StreamingQuery, report: StreamReport, name: str) -> None:
         raise query.exception()
     dropped = 0
     for progress in query.recentProgress:
-        report.batches += 1
+        if progress.get("numInputRows", 0):
+            report.batches += 1
         for op in progress.get("stateOperators", []) or []:
             dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     report.rows_dropped_late[name] = report.rows_dropped_late.get(name, 0) + dropped
