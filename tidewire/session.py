@@ -35,18 +35,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
-        return root.rstrip("/")
+        return _plain(root)
     if not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tidewire-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    return _plain(sc.getCheckpointDir())
+
+
+def _plain(uri: str) -> str:
+    """A local ``file:`` URI as a plain path; other URIs unchanged."""
+    uri = uri.rstrip("/")
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
