@@ -24,11 +24,22 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 4096
 
 
-def _range_of(df: DataFrame, order: str) -> tuple[int, int]:
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+def value_range(df: DataFrame, column: str) -> tuple[int, int] | None:
+    """(min, max) of an integral column, or None when it has no values.
+
+    Pass the range of the raw input's column to ``running`` so that the
+    derived frame it is applied to is not computed an extra time.
+    """
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     if row is None or row["lo"] is None:
+        return None
+    return int(row["lo"]), int(row["hi"])
+
+
+def _buckets(bounds: tuple[int, int] | None) -> tuple[int, int]:
+    if bounds is None:
         return 0, 1
-    lo, hi = int(row["lo"]), int(row["hi"])
+    lo, hi = bounds
     return lo, max(1, -(-(hi - lo + 1) // DEFAULT_BUCKETS))
 
 
@@ -38,14 +49,16 @@ def running(
     measures: dict[str, tuple[str, Column]],
     by: tuple[str, ...] = (),
     inclusive: bool = True,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add one column per measure: its running ``sum`` or ``max`` over rows of
     the same ``by`` group in ``order`` (a unique, integral column).
 
     ``inclusive`` counts the current row; otherwise only rows before it.
     A running max over no rows is null; a running sum over no rows is 0.
+    ``bounds`` is a (min, max) covering ``order``; measured on ``df`` if omitted.
     """
-    lo, width = _range_of(df, order)
+    lo, width = _buckets(bounds if bounds is not None else value_range(df, order))
     by = list(by)
     bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
     staged = df.select("*", bucket.alias("_range"), *[expr.alias(f"_m_{name}") for name, (_, expr) in measures.items()])

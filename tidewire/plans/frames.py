@@ -19,7 +19,7 @@ from tidewire.operators.dedup import dedup_events as _dedup_events
 from tidewire.operators.dedup import keep_first
 from tidewire.operators.envelopes import envelope_violations as _violations
 from tidewire.operators.envelopes import envelopes
-from tidewire.operators.ordered import running
+from tidewire.operators.ordered import running, value_range
 from tidewire.operators.typed import (
     accepted_quotes as _quotes,
     accepted_trades as _trades,
@@ -106,10 +106,17 @@ def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.counters(one_per_seq(c.select("seq", "status", "route")))
 
 
+def seq_range(frames: DataFrame) -> tuple[int, int] | None:
+    """(min, max) seq of the raw frame table: one cheap column scan."""
+    return value_range(frames.select("seq"), "seq")
+
+
 def ingest_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counters at every 100th accepted frame in seq order."""
-    c = with_event_fields(classified_of(spark, data_dir))
-    return metrics.heartbeats(one_per_seq(c.select("seq", "status", "route", "symbol", "dedup_key")))
+    frames = frames_of(spark, data_dir)
+    c = with_event_fields(classify(frames))
+    return metrics.heartbeats(one_per_seq(c.select("seq", "status", "route", "symbol", "dedup_key")),
+                              bounds=seq_range(frames))
 
 
 def last_accepted_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +127,16 @@ def last_accepted_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters per UTC receipt hour, plus the events whose kept copy arrived then."""
-    c = classified_of(spark, data_dir)
-    per_seq = one_per_seq(c.select("seq", "received_at", "status", "route"))
-    hourly = per_seq.groupBy(V.hour_key(F.col("received_at")).alias("ingest_hour")).agg(*metrics.counter_aggs())
-    kept = _dedup_events(envelopes(c)).groupBy("ingest_hour").agg(F.count("*").cast("bigint").alias("events"))
+    c = with_event_fields(classified_of(spark, data_dir))
+    event_id = V.event_id(F.col("route"), F.col("dedup_key"), V.DEFAULT_SCHEMA_VERSION)
+    per_seq = one_per_seq(c.select(
+        "seq", V.hour_key(F.col("received_at")).alias("ingest_hour"), "status", "route",
+        F.when(F.col("status") == "accepted", event_id).alias("event_id")))
+    # Both aggregates read the one per-seq exchange, so frames are classified once.
+    hourly = per_seq.groupBy("ingest_hour").agg(*metrics.counter_aggs())
+    first = keep_first(per_seq.filter(F.col("event_id").isNotNull()).select("event_id", "seq", "ingest_hour"),
+                       "event_id", ["seq"])
+    kept = first.groupBy("ingest_hour").agg(F.count("*").cast("bigint").alias("events"))
     return hourly.join(kept, "ingest_hour", "left").select(
         "ingest_hour", *metrics.COUNTER_COLUMNS, F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
     )
@@ -250,10 +263,11 @@ def replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_update_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First copies of quotes whose update id does not rise above all earlier
     update ids of their symbol (in seq order)."""
-    q = _quote_values(_quotes(classified_of(spark, data_dir)))
+    frames = frames_of(spark, data_dir)
+    q = _quote_values(_quotes(classify(frames)))
     first = keep_first(q.select("dedup_key", "seq", "symbol", "update_id"), "dedup_key", ["seq"])
     prior = running(first, "seq", {"prior_max_update_id": ("max", F.col("update_id"))},
-                    by=("symbol",), inclusive=False)
+                    by=("symbol",), inclusive=False, bounds=seq_range(frames))
     return prior.filter(F.col("update_id") <= F.col("prior_max_update_id")).select(
         "seq", "symbol", "update_id", "prior_max_update_id")
 
@@ -294,8 +308,10 @@ def approx_distinct_events_by_hour(spark: SparkSession, data_dir: str, rsd: floa
 
 def late_trades(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
     """Trades behind an event-time watermark defined over arrival (seq) order."""
-    t = one_per_seq(_trade_values(_trades(classified_of(spark, data_dir))).select("seq", "symbol", "trade_time"))
-    prior = running(t, "seq", {"_prior": ("max", F.col("trade_time"))}, inclusive=False)
+    frames = frames_of(spark, data_dir)
+    t = one_per_seq(_trade_values(_trades(classify(frames))).select("seq", "symbol", "trade_time"))
+    prior = running(t, "seq", {"_prior": ("max", F.col("trade_time"))}, inclusive=False,
+                    bounds=seq_range(frames))
     watermark = F.timestamp_micros(F.unix_micros("_prior") - F.lit(to_micros(delay)))
     out = prior.select("seq", "symbol", "trade_time", watermark.alias("watermark"))
     return out.filter(F.col("trade_time") < F.col("watermark")).select(
