@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.sqltext import SqlChain, ident, in_list, lit
+from tidewire.functions.sqltext import SqlChain, ascii_lower_sql, ident, in_list, lit, upper_sql
 from tidewire.functions.contracts import (
     FALSE_WORDS,
     MAX_TIME_MS,
@@ -44,8 +44,13 @@ def key_groups(fields) -> list[list[str]]:
     """JSON keys of the fields (wire keys and long names), split into groups in
     which no two keys differ only by case, so each group can be read with one
     struct cast and its fields referenced by name."""
+    return key_groups_of([f.wire for f in fields] + [f.column for f in fields])
+
+
+def key_groups_of(keys: list[str]) -> list[list[str]]:
+    """``keys`` split into groups with no two keys differing only by case."""
     groups: list[list[str]] = []
-    for key in [f.wire for f in fields] + [f.column for f in fields]:
+    for key in keys:
         for g in groups:
             if key.lower() not in {k.lower() for k in g}:
                 g.append(key)
@@ -88,9 +93,9 @@ def _places_sql(int_part: str, frac: str, exp_text: str) -> str:
             f"ELSE greatest(CAST(length({frac}) AS bigint) - {exp} - {trailing}, CAST(0 AS bigint)) END")
 
 
-def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str) -> SqlChain:
-    """Add ``<prefix><column>`` (typed value, null on error) and
-    ``<prefix><column>__code`` (error code or null) for every field.
+def _general_checks(chain: SqlChain, payload: str, fields, prefix: str, active: str) -> SqlChain:
+    """Add ``<prefix><column>__sval`` (typed value, null on error) and
+    ``<prefix><column>__scode`` (error code or null) for every field, for any payload form.
 
     ``active`` is a SQL condition; fields are only evaluated where it holds.
     The JSON kind of a value is read from the first character of its JSON
@@ -129,7 +134,7 @@ def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str
         exprs.append(f"{kind} AS {c}__k")
         exprs.append(f"CASE WHEN {kind} = '\"' THEN try_variant_get({c}__v, '$', 'string') "
                      f"WHEN {kind} IN {_DIGIT_START} THEN {c}__j END AS {c}__t")
-    chain = step(chain, exprs, drop=("__v", "__j"))
+    chain = step(chain, exprs, drop=("__v", "__j")).fence()
 
     # 3. numeric text: plain decimals that surely fit take a fast path; any
     #    other number is split into digits, fraction and exponent to count
@@ -153,10 +158,10 @@ def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str
     exprs = []
     for f in numeric:
         c = n[f.column]
-        mantissa = f"translate(split_part(lower({c}__t), 'e', 1), '+-', '')"
+        mantissa = f"translate(split_part(translate({c}__t, 'E', 'e'), 'e', 1), '+-', '')"
         exprs.append(f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 1) END AS {c}__int")
         exprs.append(f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 2) END AS {c}__frac")
-        exprs.append(f"CASE WHEN {c}__num THEN split_part(lower({c}__t), 'e', 2) END AS {c}__exp")
+        exprs.append(f"CASE WHEN {c}__num THEN split_part(translate({c}__t, 'E', 'e'), 'e', 2) END AS {c}__exp")
     chain = step(chain, exprs)
     chain = step(chain, [f"CASE WHEN {n[f.column]}__num THEN "
                    f"{_places_sql(f'{n[f.column]}__int', f'{n[f.column]}__frac', f'{n[f.column]}__exp')} END "
@@ -184,17 +189,17 @@ def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str
             val = f"CASE WHEN {rng} THEN {wide} END"
         elif f.kind == "boolean":
             whole = f"CASE WHEN {num} AND {pl} = 0 THEN try_cast({t} AS decimal(38,0)) END"
-            form = (f"{k} IN ('t', 'f') OR ({k} = '\"' AND lower({t}) IN {in_list(TRUE_WORDS + FALSE_WORDS)}) "
+            form = (f"{k} IN ('t', 'f') OR ({k} = '\"' AND {ascii_lower_sql(t)} IN {in_list(TRUE_WORDS + FALSE_WORDS)}) "
                     f"OR ({k} IN {_DIGIT_START} AND ({whole}) IN (0, 1))")
             val = (f"CASE WHEN {k} IN ('t', 'f') THEN {k} = 't' "
-                   f"WHEN {k} = '\"' THEN lower({t}) IN {in_list(TRUE_WORDS)} ELSE ({whole}) = 1 END")
+                   f"WHEN {k} = '\"' THEN {ascii_lower_sql(t)} IN {in_list(TRUE_WORDS)} ELSE ({whole}) = 1 END")
             rng = "true"
         else:
             raise ValueError(f"unknown field kind {f.kind!r}")
         exprs.append(f"coalesce({form}, false) AS {c}__form")
         exprs.append(f"coalesce({rng}, false) AS {c}__range")
         exprs.append(f"CAST({val} AS {f.sql_type}) AS {c}__val")
-    chain = step(chain, exprs, drop=("__t", "__num", "__pl", "__fast"))
+    chain = step(chain, exprs, drop=("__t", "__num", "__pl", "__fast")).fence()
 
     # 5. the first failing check, and the typed value when there is none
     exprs = []
@@ -210,11 +215,76 @@ def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str
         elif f.rule == "time":
             whens.append(f"WHEN NOT coalesce({val} BETWEEN {MIN_TIME_MS} AND {MAX_TIME_MS}, false) "
                          f"THEN 'implausible_time'")
-        exprs.append(f"CASE WHEN {active} THEN CASE {' '.join(whens)} END END AS {c}__code")
-        exprs.append(f"{'upper(' + val + ')' if f.rule == 'upper' else val} AS {c}")
+        exprs.append(f"CASE WHEN {active} THEN CASE {' '.join(whens)} END END AS {c}__scode")
+        exprs.append(f"{upper_sql(val) if f.rule == 'upper' else val} AS {c}__sval")
     return step(chain, exprs, drop=("__k", "__form", "__range", "__val"))
 
 
+_SCHEMA_KIND = {"string": "STRING", "long": "BIGINT", "decimal": "STRING", "boolean": "BOOLEAN"}
+_SQL_KIND = {"string": "string", "long": "bigint", "decimal": "string", "boolean": "boolean"}
+
+
+def canonical_schemas(fields, extra: dict[str, str]) -> list[str]:
+    """``schema_of_variant`` text of a payload that holds exactly the wire keys
+    in their usual JSON types (strings for decimals), with and without the
+    ``extra`` keys the feed adds."""
+    base = {f.wire: _SCHEMA_KIND[f.kind] for f in fields}
+    out = []
+    for keys in (base, {**base, **extra}):
+        out.append("OBJECT<" + ", ".join(f"{k}: {keys[k]}" for k in sorted(keys)) + ">")
+    return out
+
+
+def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str,
+                 extra_keys: dict[str, str] | None = None) -> SqlChain:
+    """Add ``<prefix><column>`` (typed value, null on error) and
+    ``<prefix><column>__code`` (error code or null) for every field.
+
+    Most payloads arrive in one canonical form: exactly the wire keys, each in
+    its usual JSON type, decimals as plain strings that surely fit.  One
+    ``schema_of_variant`` recognises that form; such payloads are read with
+    one typed struct cast per key group and only the value rules are checked.
+    Every other payload goes through the general checks, which accept every
+    lenient form and report every error code.
+    """
+    schemas = canonical_schemas(fields, extra_keys or {})
+    wire_groups = key_groups_of([f.wire for f in fields])
+    by_wire = {f.wire: f for f in fields}
+    chain.select([
+        (f"{prefix}fg{i}",
+         f"CASE WHEN {active} AND schema_of_variant({payload}) IN {in_list(schemas)} THEN "
+         f"try_variant_get({payload}, '$', "
+         f"{lit('struct<' + ','.join(ident(k) + ':' + _SQL_KIND[by_wire[k].kind] for k in g) + '>')}) END")
+        for i, g in enumerate(wire_groups)
+    ])
+    where = {k: f"{prefix}fg{i}" for i, g in enumerate(wire_groups) for k in g}
+    plain = [f"{where[f.wire]}.{ident(f.wire)} RLIKE {lit(_fast_decimal(f.limit))}"
+             for f in fields if f.kind == "decimal"]
+    canon = " AND ".join([f"{where[fields[0].wire]} IS NOT NULL"] + plain)
+    chain.select([(f"{prefix}canon", f"coalesce({canon}, false)")])
+    _general_checks(chain, payload, fields, prefix, f"({active}) AND NOT {prefix}canon")
+    exprs = []
+    for f in fields:
+        c = f"{prefix}{f.column}"
+        val = f"CAST({where[f.wire]}.{ident(f.wire)} AS {f.sql_type})"
+        if f.rule == "positive":
+            code = f"CASE WHEN NOT coalesce({val} > 0, false) THEN 'not_positive' END"
+        elif f.rule == "non_negative":
+            code = f"CASE WHEN NOT coalesce({val} >= 0, false) THEN 'negative' END"
+        elif f.rule == "time":
+            code = (f"CASE WHEN NOT coalesce({val} BETWEEN {MIN_TIME_MS} AND {MAX_TIME_MS}, false) "
+                    f"THEN 'implausible_time' END")
+        else:
+            code = "CAST(NULL AS string)"
+        fast_val = upper_sql(val) if f.rule == "upper" else val
+        exprs.append((f"{c}__code", f"CASE WHEN {prefix}canon THEN {code} ELSE {c}__scode END"))
+        exprs.append((c, f"CASE WHEN {prefix}canon THEN {fast_val} ELSE {c}__sval END"))
+    gone = tuple(x for x in chain.columns if x.startswith(prefix) and (x.endswith("__sval") or x.endswith("__scode")))
+    gone += tuple(f"{prefix}fg{i}" for i in range(len(wire_groups))) + (f"{prefix}canon",)
+    chain.select(exprs, drop=gone)
+    return chain.fence()
+
+
 def error_list_sql(fields, prefix: str) -> str:
     """SQL: ordered ``column:code`` entries of the fields that failed.
 

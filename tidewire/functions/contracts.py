@@ -55,6 +55,9 @@ QUOTE = (
     Field("A", "ask_qty", "decimal", rule="non_negative", limit=QUANTITY_LIMIT),
 )
 
+# Keys the feed sends beside a trade's contract fields (ignored when reading).
+TRADE_EXTRA_KEYS = {"M": "BOOLEAN"}
+
 CONTRACTS = {"aggTrade": TRADE, "bookTicker": QUOTE}
 
 # Strings a boolean field accepts, compared case-insensitively.

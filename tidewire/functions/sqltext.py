@@ -13,10 +13,35 @@ def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_UPPER = _LOWER.upper()
+
+
+def upper_sql(expr: str) -> str:
+    """SQL: ``upper(expr)``, with ASCII text mapped by ``translate``.
+
+    Spark's ``upper`` maps case through ICU, which is slow per row; for ASCII
+    text the plain letter mapping gives the same result.
+    """
+    return (f"CASE WHEN {expr} RLIKE '^[\\x00-\\x7F]*$' THEN translate({expr}, '{_LOWER}', '{_UPPER}') "
+            f"ELSE upper({expr}) END")
+
+
+def ascii_lower_sql(expr: str) -> str:
+    """SQL: ``expr`` with ASCII capitals in lower case (other characters kept).
+
+    Enough to compare against lower-case ASCII words or to read the exponent
+    marker of a number."""
+    return f"translate({expr}, '{_UPPER}', '{_LOWER}')"
+
+
 def in_list(values) -> str:
     return "(" + ", ".join(lit(v) for v in values) + ")"
 
 
+FENCE_PARTITIONS = 1 << 24
+
+
 class SqlChain:
     """A chain of projections over one input, written as nested SQL and
     analysed once by a single ``spark.sql`` call.
@@ -58,6 +83,19 @@ class SqlChain:
         self.columns = list(kept) + outputs
         return self
 
+    def fence(self) -> "SqlChain":
+        """End the fused (whole-stage generated) code here.
+
+        A ``COALESCE`` hint with more partitions than any input has keeps every
+        partition as it is (no shuffle, no merge) but is executed outside fused
+        code, so the projections on either side compile into separate
+        functions.  Long chains of checks need this to stay within the JVM's
+        64 KB method limit; beyond it Spark silently drops code generation.
+        """
+        self.depth += 1
+        self.sql = f"SELECT /*+ COALESCE({FENCE_PARTITIONS}) */ * FROM ({self.sql}) AS _s{self.depth}"
+        return self
+
     def drop(self, *names: str) -> "SqlChain":
         return self.select([], drop=names)
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidewire.functions.contracts import QUOTE, TRADE
+from tidewire.functions.contracts import QUOTE, TRADE, TRADE_EXTRA_KEYS
 from tidewire.functions.coerce import check_fields, error_list_sql
 from tidewire.functions.jsonio import ROUTES
 from tidewire.functions.sqltext import SqlChain, ident, in_list
@@ -61,7 +61,7 @@ def _decode(chain: SqlChain, text: str) -> SqlChain:
     chain.select([("stream_type", "CASE WHEN contains(stream, '@') THEN substring_index(stream, '@', -1) END")])
     chain.select([("route", f"CASE WHEN decode = 'ok' THEN CASE WHEN stream_type IN {in_list(ROUTES)} "
                             f"THEN stream_type ELSE 'unknown' END END")])
-    return chain.select([], keep=base + ["decode", "stream", "stream_type", "route", "payload"])
+    return chain.select([], keep=base + ["decode", "stream", "stream_type", "route", "payload"]).fence()
 
 
 def decode_frames(frames: DataFrame, text: str = "value") -> DataFrame:
@@ -75,7 +75,7 @@ def classify(frames: DataFrame, text: str = "value") -> DataFrame:
     chain = _decode(SqlChain(frames), text)
     chain.select([("_obj", f"CASE WHEN route IN {in_list(ROUTES)} THEN "
                            f"try_variant_get(payload, '$', 'struct<_:variant>') IS NOT NULL END")])
-    check_fields(chain, "payload", TRADE, "_t_", "route = 'aggTrade' AND _obj")
+    check_fields(chain, "payload", TRADE, "_t_", "route = 'aggTrade' AND _obj", extra_keys=TRADE_EXTRA_KEYS)
     check_fields(chain, "payload", QUOTE, "_q_", "route = 'bookTicker' AND _obj")
     trade = "named_struct(" + ", ".join(f"'{f.column}', _t_{f.column}" for f in TRADE) + ")"
     quote = "named_struct(" + ", ".join(f"'{f.column}', _q_{f.column}" for f in QUOTE) + ")"
