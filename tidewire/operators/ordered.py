@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.session import materialize
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -57,7 +59,10 @@ def running(
     ``inclusive`` counts the current row; otherwise only rows before it.
     A running max over no rows is null; a running sum over no rows is 0.
     ``bounds`` is a (min, max) covering ``order``; measured on ``df`` if omitted.
+    ``df`` is read by two branches (range totals and the final window), so it
+    is materialized once in the shared checkpoint folder first.
     """
+    df = materialize(df)
     lo, width = _buckets(bounds if bounds is not None else value_range(df, order))
     by = list(by)
     bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")

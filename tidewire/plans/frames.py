@@ -29,6 +29,7 @@ from tidewire.operators.typed import (
     trade_values as _trade_values,
     with_event_fields,
 )
+from tidewire.session import materialize
 from tidewire.sources.tables import read_frames, table_path
 
 DEDUP_COLUMNS = ["event_id", "seq", "event_type", "partition_key", "occurred_at",
@@ -129,10 +130,10 @@ def hourly_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters per UTC receipt hour, plus the events whose kept copy arrived then."""
     c = with_event_fields(classified_of(spark, data_dir))
     event_id = V.event_id(F.col("route"), F.col("dedup_key"), V.DEFAULT_SCHEMA_VERSION)
-    per_seq = one_per_seq(c.select(
+    per_seq = materialize(one_per_seq(c.select(
         "seq", V.hour_key(F.col("received_at")).alias("ingest_hour"), "status", "route",
-        F.when(F.col("status") == "accepted", event_id).alias("event_id")))
-    # Both aggregates read the one per-seq exchange, so frames are classified once.
+        F.when(F.col("status") == "accepted", event_id).alias("event_id"))))
+    # Both aggregates read the one materialized per-seq table, so frames are classified once.
     hourly = per_seq.groupBy("ingest_hour").agg(*metrics.counter_aggs())
     first = keep_first(per_seq.filter(F.col("event_id").isNotNull()).select("event_id", "seq", "ingest_hour"),
                        "event_id", ["seq"])
