@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from tidewire.functions import values as V
 from tidewire.functions.contracts import QUOTE, TRADE
@@ -13,10 +14,15 @@ from tidewire.functions.contracts import QUOTE, TRADE
 def one_per_seq(df: DataFrame) -> DataFrame:
     """One row per ``seq``: rows sharing a seq are stored copies of one frame.
 
-    Aggregation-based, so copies collapse map-side before the shuffle and a
-    frame stored many times never lands whole on one task.
+    Copies are identical rows and everything derived from a row is a
+    deterministic function of it, so dropping identical rows keeps exactly one
+    row per seq; that is a hash aggregation on the row, combined map-side, so a
+    frame stored many times never lands whole on one task.  Rows holding a
+    VARIANT (not comparable) are reduced by seq instead.
     """
-    return df.dropDuplicates(["seq"])
+    if any(isinstance(f.dataType, VariantType) for f in df.schema.fields):
+        return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def accepted_trades(classified: DataFrame) -> DataFrame:
