@@ -292,18 +292,38 @@ def latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_0
                       F.col("q")[2].alias("p99_ms"), "max_ms")
 
 
+# Hours with at most this many frames are counted exactly: there one missed
+# or extra id can exceed a 5% error, while above it 5% is several standard
+# errors of the sketch.
+EXACT_HOUR_FRAMES = 5000
+
+
 def approx_distinct_events_by_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Accepted frames per receipt hour with approximate distinct events and symbols."""
-    env = one_per_seq(envelopes(classified_of(spark, data_dir)).select("seq", "ingest_hour", "event_id", "partition_key"))
-    out = env.groupBy("ingest_hour").agg(
+    """Accepted frames per receipt hour with approximate distinct events and symbols.
+
+    Large hours use mergeable HyperLogLog sketches (combined map-side, no
+    shuffle of ids); hours small enough for a one-id error to matter are
+    counted exactly in a second aggregation over just those hours.
+    """
+    env = materialize(one_per_seq(envelopes(classified_of(spark, data_dir)).select(
+        "seq", "ingest_hour", "event_id", "partition_key")))
+    sketch = env.groupBy("ingest_hour").agg(
         F.count("*").cast("bigint").alias("frames"),
-        F.approx_count_distinct("event_id", rsd).alias("approx_events"),
-        F.approx_count_distinct("partition_key", rsd).alias("approx_symbols"),
+        F.approx_count_distinct("event_id", rsd).alias("_events"),
+        F.approx_count_distinct("partition_key", rsd).alias("_symbols"),
+    )
+    small = sketch.filter(F.col("frames") <= EXACT_HOUR_FRAMES).select("ingest_hour")
+    exact = env.join(small, "ingest_hour").groupBy("ingest_hour").agg(
+        F.countDistinct("event_id").alias("_exact_events"),
+        F.countDistinct("partition_key").alias("_exact_symbols"),
     )
+    out = sketch.join(exact, "ingest_hour", "left")
+    events = F.coalesce("_exact_events", "_events")
+    symbols = F.coalesce("_exact_symbols", "_symbols")
     return out.select(
         "ingest_hour", "frames",
-        F.least("approx_events", "frames").cast("bigint").alias("approx_events"),
-        F.least("approx_symbols", "frames").cast("bigint").alias("approx_symbols"),
+        F.least(events, F.col("frames")).cast("bigint").alias("approx_events"),
+        F.least(symbols, F.col("frames")).cast("bigint").alias("approx_symbols"),
     )
 
 
