@@ -64,3 +64,25 @@ def test_stream_preview_is_the_first_frames(spark, small_dir):
     rows = fr.stream_preview(spark, small_dir).collect()
     assert [r.seq for r in rows] == sorted(r.seq for r in rows) and len(rows) <= 5
     assert all('"zepusdt@aggTrade"' in r.value for r in rows)
+
+
+def test_subscription_streams_match_sql(spark, data_root):
+    import duckdb
+
+    sample = f"{data_root}/sf0.01"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_configs AS SELECT * FROM '{sample}/feed_configs.parquet'")
+    want = sorted(tuple(r) for r in con.sql(sb.SUBSCRIPTION_STREAMS_SQL).fetchall())
+    got = sorted(tuple(r) for r in sb.subscription_streams(spark, sample).collect())
+    assert got == want and len(got) > 0
+
+
+def test_sketch_path_within_bound(spark, data_root, monkeypatch):
+    monkeypatch.setattr(fr, "EXACT_HOUR_FRAMES", 0)
+    sample = f"{data_root}/sf0.01"
+    approx = {r.ingest_hour: r for r in fr.approx_distinct_events_by_hour(spark, sample).collect()}
+    exact = fr.event_envelopes(spark, sample).groupBy("ingest_hour").agg(
+        F.countDistinct("event_id").alias("events")).collect()
+    assert len(exact) == len(approx)
+    for r in exact:
+        assert abs(approx[r.ingest_hour].approx_events - r.events) <= 0.05 * r.events
