@@ -8,7 +8,7 @@ from tidewire.functions import values as V
 from tidewire.operators import capture
 from tidewire.plans.landing import DEFAULT_PREFIX
 from tidewire.schemas import ENVELOPE
-from tidewire.session import checkpoint_root, work_dir
+from tidewire.session import materialize, work_dir
 from tidewire.sinks.json_lines import read_hourly, write_hourly
 from tidewire.sources.capture_files import read_capture_files
 from tidewire.sources.tables import spread
@@ -32,8 +32,7 @@ def capture_event_landing(spark: SparkSession, capture_root: str, base_dir: str
     set rejected lines aside; returns the landed records."""
     base_dir = base_dir or work_dir(spark, "capture-landing")
     rejected_dir = rejected_dir or f"{base_dir.rstrip('/')}/rejected"
-    checkpoint_root(spark)
-    classified = capture.classify_lines(spread(read_capture_files(spark, capture_root))).checkpoint()
+    classified = materialize(capture.classify_lines(spread(read_capture_files(spark, capture_root))))
     events_path = f"{base_dir.rstrip('/')}/{prefix}"
     write_hourly(capture.capture_envelopes(classified, schema_version, source), events_path)
     write_hourly(capture.capture_rejects(classified), rejected_dir)

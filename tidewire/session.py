@@ -63,11 +63,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and
+    read it from there.
 
-    For a small derived table that several branches of one job read: without
-    it, each branch would recompute the frames' classification.  Reliable
-    checkpoints survive the loss of executors.
+    For a derived table that several branches of one job read: without it,
+    each branch would recompute the frames' classification.  A written table
+    cuts the lineage like a checkpoint, survives the loss of executors, and is
+    columnar, so each branch reads only the columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "stage") + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
