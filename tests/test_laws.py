@@ -55,3 +55,13 @@ def test_result_does_not_depend_on_partitioning(frames):
     def totals(df):
         return counters(one_per_seq(classify(df).select("seq", "status", "route"))).first()
     assert totals(frames.repartition(3)) == totals(frames.repartition(11, "value"))
+
+
+def test_heartbeat_window_is_partitioned_by_range(spark, small_dir):
+    plan = fr.ingest_heartbeats(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.split("\n") if "Window [" in line and "seq" in line]
+    assert windows, plan[:500]
+    # the running window over frames partitions by seq range; only the small
+    # table of range totals is ordered as a whole
+    assert all("windowspecdefinition(_range" in w for w in windows)
+    assert "PythonUDF" not in plan
