@@ -19,6 +19,8 @@ COORDINATES = 40
 #: A pair of similarity 0.75 shares 30 of 40 coordinates on average, and fewer
 #: than 16 about once in a million.
 MATCHES = 16
+#: Comparisons of every document with one head each, before groups are paired.
+ROUNDS = 4
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,12 +47,13 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         values, starts = shingle_sets(*utf8(block.column("text")))
         yield pa.RecordBatch.from_arrays(
-            [block.column("id"), block.column("head"), list_column(values.view(np.int64), starts)], ["id", "head", "shingles"])
+            [block.column("id"), list_column(values.view(np.int64), starts)], ["id", "shingles"])
 
 
 def _postings(signed: DataFrame) -> DataFrame:
-    """``(token, id, n_shingles)``: each document under its rarest coordinate
-    values.
+    """``(token, id, n_shingles, weight)``: each document under its rarest
+    coordinate values.  ``weight`` counts the holders of all its values; in a
+    group of copies, the text that the others derive from has the largest.
 
     Two documents that agree in ``MATCHES`` coordinates agree in one of any
     ``COORDINATES - MATCHES + 1`` of them, so the most frequent values are
@@ -61,8 +64,28 @@ def _postings(signed: DataFrame) -> DataFrame:
     ranked = tokens.join(shared, "token").groupBy("id", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
     prefix = F.slice("shared", 1, F.size("shared") - F.lit(MATCHES - 1))
-    return ranked.filter(F.size("shared") >= MATCHES).select("id", "n_shingles", F.explode(prefix).alias("t")).select(
-        F.col("t.token").alias("token"), "id", "n_shingles")
+    weight = F.aggregate("shared", F.lit(0).cast("long"), lambda total, t: total + t["holders"])
+    return ranked.filter(F.size("shared") >= MATCHES).select("id", "n_shingles", weight.alias("weight"), F.explode(prefix).alias("t")).select(
+        F.col("t.token").alias("token"), "id", "n_shingles", "weight")
+
+
+def _placed(postings: DataFrame, grouped: DataFrame | None) -> DataFrame:
+    """The postings with each document's group so far."""
+    if grouped is None:
+        return postings.withColumn("component", F.col("id"))
+    return postings.join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _nearest_heads(placed: DataFrame, turn: int) -> DataFrame:
+    """``(a, b)``: each document with the head of another group that it meets in
+    most lists.  A list's head is its heaviest document; later turns choose it
+    from another quarter of the documents each."""
+    able = placed if turn == 0 else placed.filter(F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(4)) == 0)
+    heads = able.groupBy("token").agg(F.max(F.struct("weight", "id", "component")).alias("head"))
+    met = placed.join(heads, "token").filter(F.col("head.component") != F.col("component")).groupBy(
+        "id", F.col("head.id").alias("head")).agg(F.count("*").alias("met"))
+    return met.groupBy("id").agg(F.max(F.struct("met", "head")).alias("best")).select(
+        F.col("best.head").alias("a"), F.col("id").alias("b"))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -82,9 +105,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     * Documents with equal sets are one class; only its smallest id is compared.
     * Classes are posted under their rarest MinHash coordinate values.  Each is
-      first compared with the head of a posting list that it meets most often,
-      which joins most of a group without pairing its members.  Then all lists
-      that still hold several groups yield the pairs between groups.
+      compared with the head of a posting list that it meets most often, for a
+      few rounds, which joins nearly all of a group without pairing its members.
+      Then all lists that still hold several groups yield the pairs between them.
     * Candidate pairs are confirmed on their full sets.
 
     A null, empty or blank text has no shingle and is linked with nothing.  A
@@ -99,16 +122,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = classes.select(F.col("first_id").alias("id"), "n_shingles", "signature")
     postings = materialize(_postings(signed))
 
-    heads = postings.groupBy("token").agg(F.min("id").alias("head"))
-    nearest = postings.join(heads, "token").groupBy("id", "head").agg(F.count("*").alias("met")).groupBy("id").agg(
-        F.max(F.when(F.col("head") < F.col("id"), F.struct("met", (-F.col("head")).alias("head")))).alias("best")).select(
-        "id", (-F.col("best.head")).alias("head"))
-    sets = materialize(docs.join(nearest, "id").mapInArrow(_sets, "id long, head long, shingles array<long>"))
-    near_head = materialize(_alike(sets.filter("head IS NOT NULL").select(F.col("head").alias("a"), F.col("id").alias("b")), sets))
-    grouped = components(near_head)
+    sets = materialize(docs.join(postings.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
+    grouped = links = None
+    for turn in range(ROUNDS):
+        found = materialize(_alike(_nearest_heads(_placed(postings, grouped), turn), sets))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        grouped = components(links)
 
-    placed = postings.join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
+    placed = _placed(postings, grouped)
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select("token")
     placed = materialize(placed.join(mixed, "token"))
@@ -120,7 +143,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     left, right = (signed.select(F.col("id").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
     colliding = across.join(left, "a").join(right, "b").filter(
         F.size(F.array_intersect("a_signature", "b_signature")) >= MATCHES).select("a", "b")
-    grouped = components(near_head.union(_alike(colliding, sets)))
+    found = _alike(colliding, sets)
+    grouped = components(found if links is None else links.union(found))
 
     members = classes.join(grouped.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component"))
