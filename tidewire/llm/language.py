@@ -6,10 +6,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.llm.samples import bounded_sample
 from tidewire.llm.shingles import NO_LETTER, word_spans
 from tidewire.llm.textblocks import blocks, utf8
 
@@ -102,9 +103,9 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_co
                          language_column: str = "lang") -> LanguageModel:
     """Fit on at most ``TRAINING_ROWS`` labelled texts; rows without a text or a
     language are skipped."""
-    rows = labelled.filter(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(
-        F.col(text_column).alias("text"), F.col(language_column).alias("language"), F.xxhash64(id_column).alias("place")).orderBy(
-        "place").limit(TRAINING_ROWS).select("text", "language").collect()
+    usable = labelled.filter(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
+    rows = bounded_sample(usable, id_column, TRAINING_ROWS).select(
+        F.col(text_column).alias("text"), F.col(language_column).alias("language")).collect()
     languages = sorted({row.language for row in rows})
     return LanguageModel(languages, [[row.text for row in rows if row.language == language] for language in languages])
 
@@ -161,7 +162,3 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     schema = T.StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double").add("spans", T.ArrayType(span))
     return docs.mapInArrow(run, schema)
 
-
-def held_out(id_column: str, parts: int, part: int) -> Column:
-    """Whether a row is kept out of training, by a checksum of its id."""
-    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % parts == part, F.lit(False))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tidewire.llm.bpe import decode, encode
 from tidewire.llm.containment import contained_items
 from tidewire.llm.html_text import extract_main_text
-from tidewire.llm.language import held_out, identify_languages, train_language_model
+from tidewire.llm.language import identify_languages, train_language_model
 from tidewire.llm.line_dedup import drop_repeated_lines
 from tidewire.llm.near_duplicates import near_duplicates
 from tidewire.llm.quality import judge_quality
+from tidewire.llm.samples import bounded_sample, held_out
 from tidewire.llm.toxicity import TRAINING_ROWS, score_toxicity, train_toxicity_model
 from tidewire.llm.urls import judge_urls
 from tidewire.sources.tables import table_path
@@ -64,7 +65,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     docs = docs.withColumn("held_out", held_out("doc_id", 3, 1))
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic").filter("toxic IS NOT NULL")
-    chosen = labels.filter(~held_out("doc_id", 3, 1)).orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS)
+    chosen = bounded_sample(labels.filter(~held_out("doc_id", 3, 1)), "doc_id", TRAINING_ROWS)
     model = train_toxicity_model(docs.join(F.broadcast(chosen), "doc_id"))
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

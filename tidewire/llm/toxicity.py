@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.llm.samples import bounded_sample
 from tidewire.llm.shingles import NO_LETTER, word_hashes
 from tidewire.llm.textblocks import blocks, utf8
 
@@ -91,9 +92,8 @@ def train_toxicity_model(labelled: DataFrame, id_column: str = "doc_id", text_co
                          label_column: str = "toxic") -> FactorizationMachine:
     """Fit on at most ``TRAINING_ROWS`` labelled texts and on the terms that
     tell the classes apart; without rows, every score is 0.5."""
-    rows = labelled.filter(F.col(label_column).isNotNull()).select(
-        F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).cast("double").alias("label"),
-        F.xxhash64(id_column).alias("place")).orderBy("place").limit(TRAINING_ROWS).select("text", "label").toArrow().combine_chunks()
+    rows = bounded_sample(labelled.filter(F.col(label_column).isNotNull()), id_column, TRAINING_ROWS).select(
+        F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).cast("double").alias("label")).toArrow().combine_chunks()
     owners, terms, before = [], [], 0
     for block in blocks(rows.to_batches()):
         owner, term = document_terms(*utf8(block.column("text")))
