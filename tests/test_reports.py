@@ -1,5 +1,6 @@
 """Laws of the report jobs on the smallest sample folder."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewire.plans import frames as fr
@@ -49,10 +50,40 @@ def test_approx_distinct_within_bound(spark, small_dir):
 
 
 def test_subscribed_frames_only_carry_subscribed_streams(spark, small_dir):
-    streams = {(r.config_id, r.stream) for r in sb.subscription_streams(spark, small_dir).collect()}
-    picked = sb.subscribed_frames(spark, small_dir).select("config_id", "stream", "seq").collect()
-    assert picked and all((r.config_id, r.stream) in streams for r in picked)
-    assert len({(r.config_id, r.seq) for r in picked}) == len(picked)
+    streams = {(r.config_id, r.stream_name) for r in sb.subscription_streams(spark, small_dir).collect()}
+    names = {r.seq: r.stream for r in fr.frame_routes(spark, small_dir).select("seq", "stream").collect()}
+    picked = sb.subscribed_frames(spark, small_dir).collect()
+    assert picked and all((r.config_id, names[r.seq]) in streams for r in picked)
+
+
+@pytest.mark.parametrize("job, columns, key", [
+    (sb.subscription_streams, "config_id stream_name symbol stream_type", ["config_id", "stream_name"]),
+    (sb.subscribed_frames, "config_id seq received_at value", ["config_id", "seq"]),
+    (sb.subscribed_ingest_counters, "config_id received processed agg_trades book_tickers failed undecodable", ["config_id"]),
+    (sb.symbol_spellings, "raw_symbol symbol frames", ["raw_symbol"]),
+    (fr.missing_trade_ranges, "symbol first_missing_id last_missing_id missing time_before time_after", ["symbol", "first_missing_id"]),
+    (fr.approx_distinct_events_by_hour, "ingest_hour frames approx_events approx_symbols", ["ingest_hour"]),
+])
+def test_columns_and_keys(spark, small_dir, job, columns, key):
+    rows = job(spark, small_dir)
+    assert rows.columns == columns.split()
+    found = rows.select(*key).collect()
+    assert found and len(set(found)) == len(found)
+
+
+def test_missing_trades_and_trades_fill_the_id_range(spark, small_dir):
+    missing = {r.symbol: r.n for r in fr.missing_trade_ranges(spark, small_dir).groupBy("symbol").agg(F.sum("missing").alias("n")).collect()}
+    spans = fr.hourly_trade_volume(spark, small_dir).groupBy("symbol").agg(
+        F.sum("trades").alias("trades"), F.min("first_trade_id").alias("low"), F.max("last_trade_id").alias("high")).collect()
+    for r in spans:
+        assert r.trades + missing.get(r.symbol, 0) == r.high - r.low + 1
+
+
+def test_volume_reports_do_not_shuffle_payloads(spark, small_dir):
+    for job in (fr.notional_by_symbol, fr.hourly_trade_volume, fr.latency_percentiles):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        kept = [line for line in plan.splitlines() if "min(struct(" in line]
+        assert kept and not any("payload" in line for line in kept)
 
 
 def test_symbol_spellings_normalise_by_upper_case(spark, small_dir):
@@ -77,8 +108,7 @@ def test_subscription_streams_match_sql(spark, data_root):
     assert got == want and len(got) > 0
 
 
-def test_sketch_path_within_bound(spark, data_root, monkeypatch):
-    monkeypatch.setattr(fr, "EXACT_HOUR_FRAMES", 0)
+def test_sketches_of_larger_hours_are_within_bound(spark, data_root):
     sample = f"{data_root}/sf0.01"
     approx = {r.ingest_hour: r for r in fr.approx_distinct_events_by_hour(spark, sample).collect()}
     exact = fr.event_envelopes(spark, sample).groupBy("ingest_hour").agg(

@@ -83,3 +83,55 @@ def test_dedup_stream_keeps_every_timely_event_once(spark, arrival, batch):
     late = prior.filter(F.unix_micros("occurred_at") < F.col("prior") - F.lit(delay_us))
     timely = kept.join(late.select("event_id").distinct(), "event_id", "left_anti")
     assert {r.event_id for r in timely.select("event_id").collect()} <= set(ids)
+
+
+@pytest.fixture(scope="module")
+def shuffled(small_dir):
+    """The sample frames as a table stored in a folder, dealt over four files so
+    that each file has every fourth seq, starting at 0 (test input)."""
+    table = pq.read_table(table_path(small_dir, "frames")).sort_by("seq")
+    seq = pa.array([1000 * (s - table["seq"][0].as_py()) for s in table["seq"].to_pylist()], pa.int64())
+    table = table.set_column(table.schema.get_field_index("seq"), "seq", seq)
+    folder = tempfile.mkdtemp(prefix="interleaved-")
+    os.mkdir(table_path(folder, "frames"))
+    for i in range(4):
+        path = os.path.join(table_path(folder, "frames"), f"part-{i}.parquet")
+        pq.write_table(table.take(pa.array(range(i, table.num_rows, 4))), path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    return folder
+
+
+def test_streams_are_complete_whatever_the_order(spark, shuffled):
+    from tidewire.plans.frames import ingest_counters
+    from tidewire.plans.landing import rejected_record_landing
+    assert sm.stream_ingest_counters(spark, shuffled).first() == ingest_counters(spark, shuffled).first()
+    columns = ["seq", "status", "errors", "raw", "ingest_hour"]
+    streamed, landed = (sorted(map(repr, job(spark, shuffled).select(*columns).collect()))
+                        for job in (sm.stream_rejected_landing, rejected_record_landing))
+    assert streamed == landed
+
+
+def test_guard_rejects_one_wrong_clock_and_lands_the_rest(spark, tmp_path):
+    """Made-up trades of one second each; the first claims a time in 2096."""
+    first = 1_786_292_575_000
+    frames = []
+    for i in range(40):
+        at = 3_976_214_400_000 if i == 0 else first + i * 1000
+        frames.append((i, (first + i * 1000) * 1000, '{"stream":"abcusdt@aggTrade","data":{"e":"aggTrade","E":%d,"s":"ABCUSDT","a":%d,"p":"1.5",'
+                       '"q":"2","f":1,"l":1,"T":%d,"m":true}}' % (at, i, at)))
+    folder = str(tmp_path)
+    os.mkdir(table_path(folder, "frames"))
+    for k in range(4):
+        part = frames[10 * k:10 * k + 10]
+        path = os.path.join(table_path(folder, "frames"), f"part-{k}.parquet")
+        pq.write_table(pa.table({"seq": pa.array([r[0] for r in part], pa.int64()),
+                                 "received_at": pa.array([r[1] for r in part], pa.timestamp("us", "UTC")),
+                                 "value": [r[2] for r in part]}), path)
+        os.utime(path, (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
+    rejected_dir = f"{folder}/rejected"
+    landed = sm.guarded_stream_landing(spark, folder, base_dir=f"{folder}/store", rejected_dir=rejected_dir, checkpoint_dir=f"{folder}/cp")
+    assert landed.count() == 39
+    (record,) = spark.read.json(rejected_dir).collect()
+    assert (record.seq, record.status, record.errors) == (0, "invalid_payload", ["trade_time_ms:implausible_time"])
+    again = sm.guarded_stream_landing(spark, folder, base_dir=f"{folder}/store", rejected_dir=rejected_dir, checkpoint_dir=f"{folder}/cp")
+    assert again.count() == 39

@@ -126,7 +126,10 @@ def _general_checks(chain: SqlChain, payload: str, fields, prefix: str, active:
     chain = chain.drop(*[f"{prefix}_keys{i}" for i in range(len(groups))])
 
     # 2. JSON text, then kind (null when absent) and text when a string or a number
-    chain = step(chain, [f"to_json({n[f.column]}__v) AS {n[f.column]}__j" for f in fields])
+    #    (a number beyond the double range is read as infinite; its text is made a number again)
+    chain = step(chain, [
+        f"CASE WHEN schema_of_variant({v}) = 'DOUBLE' AND to_json({v}) LIKE '\"%' THEN if(to_json({v}) LIKE '\"-%', '-1e400', '1e400') "
+        f"ELSE to_json({v}) END AS {n[f.column]}__j" for f in fields for v in [f"{n[f.column]}__v"]])
     exprs = []
     for f in fields:
         c = n[f.column]

@@ -19,7 +19,7 @@ BYTE_ORDER_MARK = "\ufeff"
 def line_text(line: F.Column, line_no: F.Column) -> F.Column:
     """The frame text of a line: one trailing carriage return removed, and on
     line 1 a leading byte-order mark; nothing else is altered."""
-    text = F.regexp_replace(line, "\r$", "")
+    text = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
 
 

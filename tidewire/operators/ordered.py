@@ -1,19 +1,16 @@
 """Running aggregates in arrival order without a single-partition window.
 
 A window ordered over a whole table (or over one hot symbol) runs in one task.
-Instead the ordering column is cut into at most ``buckets`` contiguous ranges:
+Instead the rows are range-partitioned by the ordering column, which samples it,
+so the ranges hold about as many rows each whatever the gaps between values, and
+there are as many as the session has shuffle partitions:
 
-1. each row gets its range number;
+1. each row gets the number of its range;
 2. per range (and group), a total is aggregated -- a small table;
 3. a window over that small table gives each range the total of all earlier
    ranges (its offset);
 4. the offsets are joined back, and a window inside each range adds the
    running value within the range.
-
-Range sizes come from the column's minimum and maximum, so each range holds at
-most ``(max - min) / buckets`` distinct values whatever the data's skew, and
-the offset table never has more than ``buckets`` rows per group, which is what
-makes it safe to broadcast when there is no grouping.
 """
 
 from __future__ import annotations
@@ -23,27 +20,6 @@ from pyspark.sql import functions as F
 
 from tidewire.session import materialize
 
-DEFAULT_BUCKETS = 4096
-
-
-def value_range(df: DataFrame, column: str) -> tuple[int, int] | None:
-    """(min, max) of an integral column, or None when it has no values.
-
-    Pass the range of the raw input's column to ``running`` so that the
-    derived frame it is applied to is not computed an extra time.
-    """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return int(row["lo"]), int(row["hi"])
-
-
-def _buckets(bounds: tuple[int, int] | None) -> tuple[int, int]:
-    if bounds is None:
-        return 0, 1
-    lo, hi = bounds
-    return lo, max(1, -(-(hi - lo + 1) // DEFAULT_BUCKETS))
-
 
 def running(
     df: DataFrame,
@@ -51,22 +27,18 @@ def running(
     measures: dict[str, tuple[str, Column]],
     by: tuple[str, ...] = (),
     inclusive: bool = True,
-    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add one column per measure: its running ``sum`` or ``max`` over rows of
     the same ``by`` group in ``order`` (a unique, integral column).
 
     ``inclusive`` counts the current row; otherwise only rows before it.
     A running max over no rows is null; a running sum over no rows is 0.
-    ``bounds`` is a (min, max) covering ``order``; measured on ``df`` if omitted.
-    ``df`` is read by two branches (range totals and the final window), so it
-    is materialized once in the shared checkpoint folder first.
+    ``df`` is read by the sampling and then by two branches (range totals and the
+    final window), so it is materialized in the shared checkpoint folder.
     """
-    df = materialize(df)
-    lo, width = _buckets(bounds if bounds is not None else value_range(df, order))
-    by = list(by)
-    bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    staged = df.select("*", bucket.alias("_range"), *[expr.alias(f"_m_{name}") for name, (_, expr) in measures.items()])
+    by, columns = list(by), df.columns
+    ranged = materialize(materialize(df).repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    staged = ranged.select("*", *[expr.alias(f"_m_{name}") for name, (_, expr) in measures.items()])
 
     agg = {"sum": F.sum, "max": F.max}
     totals = staged.groupBy(*by, "_range").agg(
@@ -77,8 +49,6 @@ def running(
         *by, "_range",
         *[agg[kind](f"_t_{name}").over(before).alias(f"_o_{name}") for name, (kind, _) in measures.items()],
     )
-    if not by:
-        offsets = F.broadcast(offsets)  # at most DEFAULT_BUCKETS rows
     joined = staged.join(offsets, [*by, "_range"], "left")
 
     end = 0 if inclusive else -1
@@ -91,4 +61,4 @@ def running(
             out.append((F.coalesce(offset, F.lit(0)) + F.coalesce(inner, F.lit(0))).alias(name))
         else:
             out.append(F.greatest(offset, inner).alias(name))
-    return joined.select(*[F.col(c) for c in df.columns], *out)
+    return joined.select(*[F.col(c) for c in columns], *out)

@@ -19,7 +19,7 @@ from tidewire.operators.dedup import dedup_events as _dedup_events
 from tidewire.operators.dedup import keep_first
 from tidewire.operators.envelopes import envelope_violations as _violations
 from tidewire.operators.envelopes import envelopes
-from tidewire.operators.ordered import running, value_range
+from tidewire.operators.ordered import running
 from tidewire.operators.typed import (
     accepted_quotes as _quotes,
     accepted_trades as _trades,
@@ -107,17 +107,11 @@ def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.counters(one_per_seq(c.select("seq", "status", "route")))
 
 
-def seq_range(frames: DataFrame) -> tuple[int, int] | None:
-    """(min, max) seq of the raw frame table: one cheap column scan."""
-    return value_range(frames.select("seq"), "seq")
-
-
 def ingest_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counters at every 100th accepted frame in seq order."""
     frames = frames_of(spark, data_dir)
     c = with_event_fields(classify(frames))
-    return metrics.heartbeats(one_per_seq(c.select("seq", "status", "route", "symbol", "dedup_key")),
-                              bounds=seq_range(frames))
+    return metrics.heartbeats(one_per_seq(c.select("seq", "status", "route", "symbol", "dedup_key")))
 
 
 def last_accepted_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +176,7 @@ def _deduped_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept copy of every trade event, with its trade values."""
     c = classified_of(spark, data_dir).filter(F.col("route") == "aggTrade")
     env = envelopes(c, keep=("seq", "received_at", "trade"))
-    kept = _dedup_events(env)
+    kept = _dedup_events(env.select("event_id", "seq", "received_at", "partition_key", "occurred_at", "trade"))
     trade = F.col("trade")
     return kept.select(
         "event_id", "seq", "received_at",
@@ -244,7 +238,7 @@ def hourly_trade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events delivered more than once: copies, first/last arrival, gap, same payload."""
     env = one_per_seq(envelopes(classified_of(spark, data_dir)).select(
-        "seq", "event_id", "event_type", "ingested_at", "payload"))
+        "seq", "event_id", "event_type", "ingested_at", F.xxhash64("payload").alias("payload")))
     rep = env.groupBy("event_id").agg(
         F.first("event_type").alias("event_type"),
         F.count("*").cast("bigint").alias("copies"),
@@ -268,7 +262,7 @@ def quote_update_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     q = _quote_values(_quotes(classify(frames)))
     first = keep_first(q.select("dedup_key", "seq", "symbol", "update_id"), "dedup_key", ["seq"])
     prior = running(first, "seq", {"prior_max_update_id": ("max", F.col("update_id"))},
-                    by=("symbol",), inclusive=False, bounds=seq_range(frames))
+                    by=("symbol",), inclusive=False)
     return prior.filter(F.col("update_id") <= F.col("prior_max_update_id")).select(
         "seq", "symbol", "update_id", "prior_max_update_id")
 
@@ -292,47 +286,35 @@ def latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_0
                       F.col("q")[2].alias("p99_ms"), "max_ms")
 
 
-# Hours with at most this many frames are counted exactly: there one missed
-# or extra id can exceed a 5% error, while above it 5% is several standard
-# errors of the sketch.
-EXACT_HOUR_FRAMES = 5000
-
-
-def approx_distinct_events_by_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_events_by_hour(spark: SparkSession, data_dir: str, sketch_bits: int = 14) -> DataFrame:
     """Accepted frames per receipt hour with approximate distinct events and symbols.
 
-    Large hours use mergeable HyperLogLog sketches (combined map-side, no
-    shuffle of ids); hours small enough for a one-id error to matter are
-    counted exactly in a second aggregation over just those hours.
+    HyperLogLog sketches merge on the map side, so no ids are shuffled; they
+    are exact for hours of few events.
     """
-    env = materialize(one_per_seq(envelopes(classified_of(spark, data_dir)).select(
-        "seq", "ingest_hour", "event_id", "partition_key")))
-    sketch = env.groupBy("ingest_hour").agg(
-        F.count("*").cast("bigint").alias("frames"),
-        F.approx_count_distinct("event_id", rsd).alias("_events"),
-        F.approx_count_distinct("partition_key", rsd).alias("_symbols"),
-    )
-    small = sketch.filter(F.col("frames") <= EXACT_HOUR_FRAMES).select("ingest_hour")
-    exact = env.join(small, "ingest_hour").groupBy("ingest_hour").agg(
-        F.countDistinct("event_id").alias("_exact_events"),
-        F.countDistinct("partition_key").alias("_exact_symbols"),
-    )
-    out = sketch.join(exact, "ingest_hour", "left")
-    events = F.coalesce("_exact_events", "_events")
-    symbols = F.coalesce("_exact_symbols", "_symbols")
-    return out.select(
-        "ingest_hour", "frames",
-        F.least(events, F.col("frames")).cast("bigint").alias("approx_events"),
-        F.least(symbols, F.col("frames")).cast("bigint").alias("approx_symbols"),
-    )
+    env = one_per_seq(envelopes(classified_of(spark, data_dir)).select("seq", "ingest_hour", "event_id", "partition_key"))
+    distinct = lambda column: F.least(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(sketch_bits))), F.count("*")).cast("bigint")
+    return env.groupBy("ingest_hour").agg(
+        F.count("*").cast("bigint").alias("frames"), distinct("event_id").alias("approx_events"),
+        distinct("partition_key").alias("approx_symbols"))
+
+
+def missing_trade_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trade ids that the feed never delivered, to backfill."""
+    ids = _deduped_trades(spark, data_dir).select("symbol", "agg_trade_id", "trade_time")
+    gaps = running(ids, "agg_trade_id", {"before": ("max", F.struct("agg_trade_id", "trade_time"))}, by=("symbol",), inclusive=False)
+    below = F.col("before.agg_trade_id")
+    wide = F.col("agg_trade_id").cast("decimal(20,0)") - below.cast("decimal(20,0)") - 1
+    return gaps.filter(wide > 0).select(
+        "symbol", (below + 1).alias("first_missing_id"), (F.col("agg_trade_id") - 1).alias("last_missing_id"),
+        wide.cast("decimal(20,0)").alias("missing"), F.col("before.trade_time").alias("time_before"), F.col("trade_time").alias("time_after"))
 
 
 def late_trades(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
     """Trades behind an event-time watermark defined over arrival (seq) order."""
     frames = frames_of(spark, data_dir)
     t = one_per_seq(_trade_values(_trades(classify(frames))).select("seq", "symbol", "trade_time"))
-    prior = running(t, "seq", {"_prior": ("max", F.col("trade_time"))}, inclusive=False,
-                    bounds=seq_range(frames))
+    prior = running(t, "seq", {"_prior": ("max", F.col("trade_time"))}, inclusive=False)
     watermark = F.timestamp_micros(F.unix_micros("_prior") - F.lit(to_micros(delay)))
     out = prior.select("seq", "symbol", "trade_time", watermark.alias("watermark"))
     return out.filter(F.col("trade_time") < F.col("watermark")).select(

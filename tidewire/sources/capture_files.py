@@ -18,9 +18,9 @@ CAPTURE_GLOB = "*.jsonl"
 
 def _relative(root: str) -> F.Column:
     """File path relative to ``root`` (URI scheme and prefix removed)."""
-    base = root.rstrip("/").split("://", 1)[-1].removeprefix("file:")
-    full = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    return F.regexp_replace(full, "^" + base.replace(".", r"\.") + "/", "")
+    base = F.lit(root.rstrip("/").split("://", 1)[-1].removeprefix("file:") + "/")
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(full, F.instr(full, base) + F.length(base), F.length(full))
 
 
 def files_to_lines(files: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.schemas import FRAMES
@@ -21,40 +20,39 @@ class StreamReport:
     batches: int = 0  # micro-batches that read input rows
 
 
-def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
-                 file_glob: str | None = None) -> DataFrame:
-    """Frames arriving as Parquet files in the folder ``source`` (optionally
-    only files whose name matches ``file_glob``), oldest file first,
-    ``max_files_per_trigger`` files per micro-batch."""
+def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Frames arriving as Parquet files, oldest file first,
+    ``max_files_per_trigger`` files per micro-batch.  ``source`` is a folder of
+    files or one file."""
     prepare(spark)
-    reader = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source)
+    # Keys seen so far can outgrow memory, so their store keeps them on disk.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # A pattern, since the file source takes a plain path for a folder only.
+    source = source.rstrip("/")
+    return spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def distinct_seq(df: DataFrame) -> DataFrame:
-    """Drop stored copies of a frame across micro-batches.
-
-    Frames arrive in seq order, so seq itself serves as the event time: the
-    watermark trails the largest seq of earlier batches, and a seq's state is
-    evicted as soon as no later batch can hold another copy of it.  State thus
-    stays the size of one batch instead of growing with the stream.
-    """
-    seq_time = F.timestamp_micros("seq")
-    return (df.withColumn("_seq_time", seq_time)
-            .withWatermark("_seq_time", "0 microseconds")
-            .dropDuplicates(["seq", "_seq_time"])
-            .drop("_seq_time"))
+    """Drop stored copies of a frame across micro-batches, whatever the order in
+    which they arrive.  Every seq stays in the state store."""
+    return df.dropDuplicates(["seq"])
 
 
 def run(query: StreamingQuery, report: StreamReport, name: str) -> None:
-    """Wait for an ``availableNow`` query and add its progress to ``report``."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query and add its progress to ``report``.
+
+    A query keeps its latest progress entries only, so they are gathered while
+    it runs."""
+    entries = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        entries.update((progress["batchId"], progress) for progress in query.recentProgress)
     if query.exception() is not None:
         raise query.exception()
     dropped = 0
-    for progress in query.recentProgress:
+    for progress in entries.values():
         if progress.get("numInputRows", 0):
             report.batches += 1
         for op in progress.get("stateOperators", []) or []:

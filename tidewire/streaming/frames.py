@@ -13,27 +13,28 @@ from tidewire.functions.durations import spark_interval
 from tidewire.operators import metrics
 from tidewire.operators.classify import classify
 from tidewire.operators.envelopes import envelopes, is_landable
+from tidewire.operators.guard import reject_future_trades
 from tidewire.operators.typed import rejected
 from tidewire.plans.landing import DEFAULT_PREFIX
 from tidewire.schemas import ENVELOPE, ENVELOPE_COLUMNS, REJECT
 from tidewire.session import work_dir
 from tidewire.sinks.json_lines import HOUR_COLUMN, TIMESTAMP_FORMAT, read_hourly
+from tidewire.sources.tables import table_path
 from tidewire.streaming.common import StreamReport, distinct_seq, frame_stream, run
 
 log = logging.getLogger(__name__)
 
 ROUTED = ("aggTrade", "bookTicker")
-FRAMES_FILE = "frames.parquet"  # the frame table inside a data folder
 DEDUP_COLUMNS = ["event_id", "seq", "event_type", "partition_key", "occurred_at",
                  "ingested_at", "payload", "ingest_hour"]
 
 
 def running_counters(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                     max_files_per_trigger: int = 1, file_glob: str | None = None) -> StreamReport:
+                     max_files_per_trigger: int = 1) -> StreamReport:
     """Keep ingestion totals across micro-batches; after every batch the
     complete totals row is written to ``out_dir/batch_id=N`` (rewritten if the
     batch is replayed after a failure, so a restart never double-counts)."""
-    frames = distinct_seq(classify(frame_stream(spark, source, max_files_per_trigger, file_glob)).select("seq", "status", "route"))
+    frames = distinct_seq(classify(frame_stream(spark, source, max_files_per_trigger)).select("seq", "status", "route"))
     totals = frames.groupBy().agg(*metrics.counter_aggs())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,14 +60,17 @@ def stream_ingest_counters(spark: SparkSession, data_dir: str, out_dir: str | No
     """Running ingestion totals over the frame table read as a stream."""
     base = work_dir(spark, "stream-counters")
     out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
-    running_counters(spark, data_dir, out_dir, checkpoint, file_glob=FRAMES_FILE)
+    running_counters(spark, table_path(data_dir, "frames"), out_dir, checkpoint)
     return latest_counters(spark, out_dir)
 
 
 def deduplicated_events(frames: DataFrame, event_type: str, delay: str,
-                        schema_version: str, source: str) -> DataFrame:
+                        schema_version: str, source: str, max_ahead: str | None = None) -> DataFrame:
     """Envelopes of one event type, late copies dropped, one per event id.
 
+    With ``max_ahead``, trades too far ahead of their receipt are left out
+    before the watermark sees them.
+
     Trades use their trade time; every copy of a trade carries the same time,
     so once the watermark passes it a copy can only arrive late, and the id's
     state can be dropped (``dropDuplicatesWithinWatermark``).  Quotes have no
@@ -74,7 +78,7 @@ def deduplicated_events(frames: DataFrame, event_type: str, delay: str,
     copies, so their ids stay in state.  The two types run as separate queries
     so quote receipt times never make trades late.
     """
-    env = envelopes(classify(frames), schema_version, source).filter(F.col("event_type") == event_type)
+    env = envelopes(reject_future_trades(classify(frames), max_ahead), schema_version, source).filter(F.col("event_type") == event_type)
     env = env.withWatermark("occurred_at", spark_interval(delay))
     if event_type == "aggTrade":
         return env.dropDuplicatesWithinWatermark(["event_id"])
@@ -84,12 +88,12 @@ def deduplicated_events(frames: DataFrame, event_type: str, delay: str,
 def dedup_streams(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                   delay: str = "10 minutes", schema_version: str = V.DEFAULT_SCHEMA_VERSION,
                   source_name: str = V.DEFAULT_SOURCE, max_files_per_trigger: int = 1,
-                  file_glob: str | None = None) -> StreamReport:
+                  max_ahead: str | None = None) -> StreamReport:
     """Deduplicated envelopes as Parquet, one query and checkpoint per event type."""
     report = StreamReport([], [])
     for event_type in ROUTED:
-        frames = frame_stream(spark, source, max_files_per_trigger, file_glob)
-        events = deduplicated_events(frames, event_type, delay, schema_version, source_name).select(*DEDUP_COLUMNS)
+        frames = frame_stream(spark, source, max_files_per_trigger)
+        events = deduplicated_events(frames, event_type, delay, schema_version, source_name, max_ahead).select(*DEDUP_COLUMNS)
         path, cp = f"{out_dir}/{event_type}", f"{checkpoint_dir}/{event_type}"
         query = (events.writeStream.format("parquet").outputMode("append")
                  .option("checkpointLocation", cp).trigger(availableNow=True).start(path))
@@ -101,11 +105,12 @@ def dedup_streams(spark: SparkSession, source: str, out_dir: str, checkpoint_dir
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, delay: str = "10 minutes",
-                        schema_version: str = V.DEFAULT_SCHEMA_VERSION) -> DataFrame:
+                        schema_version: str = V.DEFAULT_SCHEMA_VERSION, out_dir: str | None = None,
+                        checkpoint_dir: str | None = None, max_ahead: str | None = None) -> DataFrame:
     """Streaming replay-safe deduplication over the frame table read as a stream."""
     base = work_dir(spark, "stream-dedup")
-    report = dedup_streams(spark, data_dir, f"{base}/out", f"{base}/checkpoint", delay, schema_version,
-                           file_glob=FRAMES_FILE)
+    report = dedup_streams(spark, table_path(data_dir, "frames"), out_dir or f"{base}/out", checkpoint_dir or f"{base}/checkpoint",
+                           delay, schema_version, max_ahead=max_ahead)
     parts = [spark.read.parquet(p) for p in report.output_paths]
     return parts[0].unionByName(parts[1]).select(*DEDUP_COLUMNS)
 
@@ -114,14 +119,14 @@ def hourly_landing_streams(spark: SparkSession, source: str, base_dir: str, chec
                            prefix: str = DEFAULT_PREFIX, delay: str = "10 minutes",
                            schema_version: str = V.DEFAULT_SCHEMA_VERSION,
                            source_name: str = V.DEFAULT_SOURCE,
-                           max_files_per_trigger: int = 1, file_glob: str | None = None) -> StreamReport:
+                           max_files_per_trigger: int = 1, max_ahead: str | None = None) -> StreamReport:
     """Land deduplicated, landable envelopes as hourly JSON Lines while frames
     arrive: ``base_dir/prefix/<event type>/ingest_hour=...``, one file sink and
     one checkpoint per event type."""
     report = StreamReport([], [])
     for event_type in ROUTED:
-        frames = frame_stream(spark, source, max_files_per_trigger, file_glob)
-        events = deduplicated_events(frames, event_type, delay, schema_version, source_name)
+        frames = frame_stream(spark, source, max_files_per_trigger)
+        events = deduplicated_events(frames, event_type, delay, schema_version, source_name, max_ahead)
         events = events.filter(is_landable()).select(*ENVELOPE_COLUMNS)
         path, cp = f"{base_dir.rstrip('/')}/{prefix}/{event_type}", f"{checkpoint_dir}/{event_type}"
         query = (events.writeStream.format("json").outputMode("append")
@@ -142,20 +147,38 @@ def read_landed_streams(spark: SparkSession, report: StreamReport) -> DataFrame:
     return out
 
 
-def stream_hourly_landing(spark: SparkSession, data_dir: str, delay: str = "10 minutes",
-                          prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The streaming landing job over the frame table read as a stream."""
+def stream_hourly_landing(spark: SparkSession, data_dir: str, base_dir: str | None = None, prefix: str = DEFAULT_PREFIX,
+                          schema_version: str = V.DEFAULT_SCHEMA_VERSION, source: str = V.DEFAULT_SOURCE,
+                          delay: str = "10 minutes", checkpoint_dir: str | None = None,
+                          max_ahead: str | None = None) -> DataFrame:
+    """The streaming landing job over the frame table read as a stream.  Run
+    again with the same folders, it goes on where it stopped."""
     base = work_dir(spark, "stream-landing")
-    report = hourly_landing_streams(spark, data_dir, f"{base}/store", f"{base}/checkpoint", prefix, delay,
-                                    file_glob=FRAMES_FILE)
+    report = hourly_landing_streams(spark, table_path(data_dir, "frames"), base_dir or f"{base}/store",
+                                    checkpoint_dir or f"{base}/checkpoint", prefix, delay, schema_version, source,
+                                    max_ahead=max_ahead)
     return read_landed_streams(spark, report)
 
 
+def guarded_stream_landing(spark: SparkSession, data_dir: str, base_dir: str | None = None, rejected_dir: str | None = None,
+                           prefix: str = DEFAULT_PREFIX, schema_version: str = V.DEFAULT_SCHEMA_VERSION,
+                           source: str = V.DEFAULT_SOURCE, delay: str = "10 minutes", checkpoint_dir: str | None = None,
+                           max_ahead: str = "1 hour") -> DataFrame:
+    """The streaming landing job with trades from the future rejected, so that
+    one wrong clock cannot make later trades late."""
+    base = work_dir(spark, "guarded-landing")
+    checkpoint_dir = checkpoint_dir or f"{base}/checkpoint"
+    rejected_landing_stream(spark, table_path(data_dir, "frames"), rejected_dir or f"{base}/rejected",
+                            f"{checkpoint_dir}/rejected", max_ahead=max_ahead)
+    return stream_hourly_landing(spark, data_dir, base_dir or f"{base}/store", prefix, schema_version, source, delay,
+                                 checkpoint_dir, max_ahead)
+
+
 def rejected_landing_stream(spark: SparkSession, source: str, rejected_dir: str, checkpoint: str,
-                            max_files_per_trigger: int = 1, file_glob: str | None = None) -> StreamReport:
+                            max_files_per_trigger: int = 1, max_ahead: str | None = None) -> StreamReport:
     """Every rejected frame, once per seq, as hourly JSON Lines."""
-    frames = frame_stream(spark, source, max_files_per_trigger, file_glob)
-    rej = distinct_seq(rejected(classify(frames)))
+    frames = frame_stream(spark, source, max_files_per_trigger)
+    rej = distinct_seq(rejected(reject_future_trades(classify(frames), max_ahead)))
     rej = rej.select(*[c for c in REJECT.fieldNames() if c != HOUR_COLUMN],
                      V.hour_key(F.col("received_at")).alias(HOUR_COLUMN))
     query = (rej.writeStream.format("json").outputMode("append")
@@ -166,8 +189,10 @@ def rejected_landing_stream(spark: SparkSession, source: str, rejected_dir: str,
     return report
 
 
-def stream_rejected_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejected_landing(spark: SparkSession, data_dir: str, rejected_dir: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
     """The streaming rejected-record sink over the frame table read as a stream."""
     base = work_dir(spark, "stream-rejected")
-    rejected_landing_stream(spark, data_dir, f"{base}/rejected", f"{base}/checkpoint", file_glob=FRAMES_FILE)
-    return read_hourly(spark, f"{base}/rejected", REJECT)
+    rejected_dir = rejected_dir or f"{base}/rejected"
+    rejected_landing_stream(spark, table_path(data_dir, "frames"), rejected_dir, checkpoint or f"{base}/checkpoint")
+    return read_hourly(spark, rejected_dir, REJECT)
