@@ -101,11 +101,11 @@ def labelled_pages() -> list[str]:
     other = [f"<{e} {_MARK}='other'>{rest if k % 2 else sentence}</{name(e)}>" for k, e in enumerate(_OTHER)]
     pages = []
     for k, element in enumerate(_MAIN * 3):
-        around = [other[(5 * k + j) % len(other)] for j in range(8)]
-        within = "".join(around[j] for j in range(2 * (k % 4)))
+        around = [other[(5 * k + j) % len(other)] for j in range(12)]
+        within = "".join(around[j] for j in range(4 * (k % 4)))
         main = f"<{element} {_MARK}='main'>{inner}{within}</{name(element)}>"
         main = f"<div class='page wrapper container'>{main}</div>" if k % 2 else main
-        pages.append(f"<html><body>{''.join(around[:1])}{main}{''.join(around[6:])}</body></html>")
+        pages.append(f"<html><body>{''.join(around[:1])}{main}{''.join(around[9:])}</body></html>")
     loose = inner.replace("<p>", f"<p {_MARK}='main'>").replace("<h1>", f"<h1 {_MARK}='main'>")
     bare = f"<p {_MARK}='main'>{sentence}</p><p {_MARK}='main'>Short one.</p>"
     return [*pages, *[f"<html><body>{other[k]}{loose}{other[-k]}</body></html>" for k in range(1, 7)], *[bare] * 25]
@@ -125,7 +125,7 @@ class TreeModel:
                 features.update((labels[-1], f) for f in own)
                 if parent >= 0:
                     steps[labels[parent], labels[-1]] += 1
-        share = lambda label, f: (features[label, f] + 0.05) / (nodes[label] + 1)
+        share = lambda label, f: (features[label, f] + 0.003) / (nodes[label] + 1)
         self.odds = {f: math.log(share(1, f) / share(0, f)) for _, f in features}
         chance = [(steps[above, 1] + 0.5) / (steps[above, 0] + steps[above, 1] + 1) for above in (0, 1)]
         self.other_to_main, self.main_to_main = chance
