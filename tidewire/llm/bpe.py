@@ -20,7 +20,7 @@ from tidewire.llm.textblocks import blocks, list_column
 #: separators 0x1C-0x1F that Python adds.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Stretches of text that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _NONE = 1 << 62
 _NO_TOKEN = 1 << 29
 _TREE_CELLS = 1 << 19

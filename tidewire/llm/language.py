@@ -20,7 +20,7 @@ SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 _GRAM_BITS = 17
 #: Texts are labelled together in blocks of this size, one word of each at a time.
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 5 << 20
 
 #: First bytes of UTF-8 characters by script: Latin, Greek, Cyrillic, Armenian
 #: and Hebrew, Arabic, Indic and other South Asian, kana, Han, Hangul.
@@ -146,12 +146,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             opens[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
             opened = np.flatnonzero(opens)
             closed = np.append(opened[1:], len(labels))[:len(opened)] - 1
-            characters = np.zeros(len(data) + 1, np.int64)
-            np.cumsum((data & 0xC0) != 0x80, out=characters[1:])
+            characters = np.zeros(len(data) + 1, np.int32)
+            np.cumsum((data & 0xC0) != 0x80, dtype=np.int32, out=characters[1:])
             begin = characters[offsets[owner[opened]]]
             spans = pa.StructArray.from_arrays(
-                [pa.array(names[labels[opened]], pa.string()), pa.array(characters[starts[opened]] - begin),
-                 pa.array(characters[ends[closed]] - begin)], ["language", "start", "stop"])
+                [pa.array(names[labels[opened]], pa.string()), pa.array((characters[starts[opened]] - begin).astype(np.int64)),
+                 pa.array((characters[ends[closed]] - begin).astype(np.int64))], ["language", "start", "stop"])
             rows = pa.array(np.searchsorted(opened, first).astype(np.int32))
             for name, column in zip(added, (pa.array(names[best], pa.string()), pa.array(share), pa.ListArray.from_arrays(rows, spans))):
                 block = block.append_column(name, column)
