@@ -13,6 +13,7 @@ from tidewire.llm.line_dedup import drop_repeated_lines
 from tidewire.llm.near_duplicates import near_duplicates
 from tidewire.llm.quality import judge_quality
 from tidewire.llm.samples import bounded_sample, held_out
+from tidewire.llm.suffix_dedup import drop_repeated_strings
 from tidewire.llm.toxicity import TRAINING_ROWS, score_toxicity, train_toxicity_model
 from tidewire.llm.urls import judge_urls
 from tidewire.sources.tables import table_path
@@ -30,6 +31,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all long strings that occur more than once in ``documents``."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    return drop_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ``benchmark`` items inside ``documents``."""
     docs, items = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "benchmark"))

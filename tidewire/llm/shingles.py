@@ -39,14 +39,14 @@ _CODE[65:91] = _CODE[97:123]
 _PLACE = _stream(64, 1_000) | _U(1)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, _U)
     steps[:1] = 1
     with np.errstate(over="ignore"):
         return np.cumprod(steps)
 
 
-_UP, _DOWN = _powers(_BASE, _SEGMENT + 1), _powers(_INVERSE, _SEGMENT + 1)
+_UP, _DOWN = powers(_BASE, _SEGMENT + 1), powers(_INVERSE, _SEGMENT + 1)
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +80,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPA
             low = starts[at]
             to = max(int(np.searchsorted(ends, low + _SEGMENT, side="right")), at + 1)
             size = int(ends[to - 1] - low)
-            up, down = (_UP, _DOWN) if size <= _SEGMENT else (_powers(_BASE, size), _powers(_INVERSE, size))
+            up, down = (_UP, _DOWN) if size <= _SEGMENT else (powers(_BASE, size), powers(_INVERSE, size))
             total = np.zeros(size + 1, _U)
             np.cumsum(_CODE[data[low:low + size]] * up[:size], out=total[1:])
             s, e = starts[at:to] - low, ends[at:to] - low
