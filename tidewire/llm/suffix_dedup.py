@@ -8,23 +8,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.shingles import mix, powers
 from tidewire.llm.suffix_merge import Run, common_prefix, merge
 from tidewire.llm.textblocks import blocks, utf8
-from tidewire.session import materialize
 
 #: Bytes that a repeated string has at least.
 LENGTH = 200
 #: Every repeated string holds one of the chosen places among its first
 #: ``REACH`` bytes, with ``GRAM`` bytes of it behind.
-REACH = 128
+REACH = 176
 GRAM = LENGTH - REACH + 1
 #: Text whose suffixes one task merges.
 PART_BYTES = 16 << 20
 _GROUP_BYTES = 1 << 20
+_ZSTD = pa.Codec("zstd", compression_level=5)
 _BASE = 0x9E6C63D0676A9A99
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -53,11 +54,12 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, prints: Fingerprints) -> t
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     grams = prints.every(GRAM)
     best = np.arange(len(grams), dtype=np.int32)
-    step = 1
-    while step < REACH:
+    width = 1
+    while width < REACH:
+        step = min(width, REACH - width)
         near, far = best[:-step], best[step:]
         best = np.where(grams[far] < grams[near], far, near)
-        step *= 2
+        width += step
     fits = np.zeros(len(data) + 1, np.int32)
     long = np.diff(offsets) >= LENGTH
     np.add.at(fits, offsets[:-1][long], 1)
@@ -71,8 +73,17 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, prints: Fingerprints) -> t
     return starts[first], starts[last], places[first], grams[places[first]]
 
 
+def _packed(strings: list[bytes]) -> bytes:
+    return _ZSTD.compress(b"".join(strings), asbytes=True)
+
+
+def _unpacked(packed: bytes, sizes: bytes) -> bytes:
+    return _ZSTD.decompress(packed, sum(sizes), asbytes=True)
+
+
 def _runs(parts: int):
-    """Sorted, front-coded runs of the suffixes at the chosen places."""
+    """Sorted, front-coded runs of the suffixes at the chosen places.  Rows
+    without a run tell what repeats within a block."""
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("part", pa.int32()), ("shared", pa.binary()), ("sizes", pa.binary()), ("tails", pa.binary()),
@@ -90,7 +101,7 @@ def _runs(parts: int):
             whole = prints.of(low, high + LENGTH) + mix(((high - low) * LENGTH + place - low).astype(np.uint64))
             _, chosen, same, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
             twice = count[same] > 1
-            rows = [{"part": -1, "keys": keys[owner[twice]], "starts": (low - offsets[owner])[twice],
+            rows = [{"part": int(keys[0] % parts), "keys": keys[owner[twice]], "starts": (low - offsets[owner])[twice],
                      "ends": (high + LENGTH - offsets[owner])[twice]}] if twice.any() else []
             text = data.tobytes()
             suffixes = [text[a:b] for a, b in zip(place[chosen].tolist(), (high[chosen] + LENGTH).tolist())]
@@ -110,7 +121,7 @@ def _runs(parts: int):
                 own = chosen[order[at:to]]
                 lefts = [text[a:b] for a, b in zip(low[own].tolist(), place[own].tolist())]
                 rows.append({"part": part[order[at]], "shared": bytes(shared), "sizes": bytes(map(len, tails)),
-                             "tails": b"".join(tails), "left_sizes": bytes(map(len, lefts)), "lefts": b"".join(lefts),
+                             "tails": _packed(tails), "left_sizes": bytes(map(len, lefts)), "lefts": _packed(lefts),
                              "keys": keys[owner[own]], "starts": low[own] - offsets[owner[own]], "ends": None})
                 at = to
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -142,8 +153,11 @@ def _repeats(stretches: list[tuple[bytes, int, int, int]]) -> Iterator[tuple[int
 
 def _merge_part(table: pa.Table) -> pa.Table:
     """Merge the runs of one part and find the strings that occur twice."""
-    columns = table.to_pydict()
-    runs = [Run(*coded) for coded in zip(columns["shared"], columns["sizes"], columns["tails"])]
+    known = table.filter(pc.is_null(table["shared"]))
+    columns = table.filter(pc.is_valid(table["shared"])).to_pydict()
+    runs = [Run(shared, sizes, _unpacked(tails, sizes))
+            for shared, sizes, tails in zip(columns["shared"], columns["sizes"], columns["tails"])]
+    lefts = [_unpacked(packed, sizes) for packed, sizes in zip(columns["lefts"], columns["left_sizes"])]
     left_ends = [np.cumsum(np.frombuffer(sizes, np.uint8), dtype=np.int64).tolist() for sizes in columns["left_sizes"]]
     seen = [0] * len(runs)
     found: list[tuple[int, int, int]] = []
@@ -157,7 +171,7 @@ def _merge_part(table: pa.Table) -> pa.Table:
         for i, (shared, run, at, suffix) in enumerate(group if len(group) > 1 else ()):
             reach = max(shared if i else 0, group[i + 1][0] if i + 1 < len(group) else 0)
             begin = left_ends[run][at - 1] if at else 0
-            text = columns["lefts"][run][begin:left_ends[run][at]] + suffix[:reach]
+            text = lefts[run][begin:left_ends[run][at]] + suffix[:reach]
             if len(text) >= LENGTH:
                 ready.append((text, len(text) - LENGTH + 1, columns["keys"][run][at], columns["starts"][run][at]))
                 held += len(text)
@@ -176,7 +190,9 @@ def _merge_part(table: pa.Table) -> pa.Table:
     if ready:
         found.extend(_repeats(ready))
     keys, starts, ends = zip(*found) if found else ((), (), ())
-    return pa.table({"key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
+    across = pa.table({"key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
+    within = pa.table([pc.list_flatten(known[name]) for name in ("keys", "starts", "ends")], across.column_names)
+    return pa.concat_tables([across, within]).combine_chunks()
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +222,7 @@ def drop_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_colum
     All copies go, and strings are judged on the texts as they come in.
 
     * Equal strings choose the same place among their first bytes, so only the
-      suffixes at chosen places are sorted, about one in 64.  Each carries the
+      suffixes at chosen places are sorted, about one in 88.  Each carries the
       few bytes before it.
     * A task sorts the suffixes of its block into a run, front-codes it, and
       deals it over parts by the suffixes' first bytes.
@@ -221,13 +237,11 @@ def drop_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_colum
         "key", F.xxhash64("id", "text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PART_BYTES))
-    runs = materialize(texts.filter(F.octet_length("text") >= LENGTH).select("key", "text").mapInArrow(
+    runs = texts.filter(F.octet_length("text") >= LENGTH).select("key", "text").mapInArrow(
         _runs(parts), "part int, shared binary, sizes binary, tails binary, left_sizes binary, lefts binary, "
-                      "keys array<long>, starts array<int>, ends array<int>"))
-    within = runs.filter("part < 0").select(F.explode(F.arrays_zip("keys", "starts", "ends")).alias("s")).select(
-        F.col("s.keys").alias("key"), F.col("s.starts").alias("start"), F.col("s.ends").alias("end"))
-    across = runs.filter("part >= 0").drop("ends").groupBy("part").applyInArrow(_merge_part, "key long, start int, end int")
-    covered = within.union(across).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+                      "keys array<long>, starts array<int>, ends array<int>")
+    spans = runs.groupBy("part").applyInArrow(_merge_part, "key long, start int, end int")
+    covered = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     id_type = docs.schema[id_column].dataType.simpleString()
     return texts.join(covered, "key", "left").select("id", "text", "covered").mapInArrow(
         _cut, f"doc_id {id_type}, kept binary, n_bytes long, n_removed long, n_spans long")
