@@ -18,7 +18,7 @@ from tidewire.llm.line_dedup import drop_repeated_lines
 from tidewire.llm.near_duplicates import near_duplicates
 from tidewire.llm.quality import judge_quality, text_statistics
 from tidewire.llm.toxicity import score_toxicity, train_toxicity_model
-from tidewire.llm.urls import judge_urls
+from tidewire.llm.urls import judge_urls, labelled_addresses
 
 ODD = [None, "", " \n\t ", "one", "é" * 3000, "a b c d", "A B C D", "same line that is long enough\n" * 4, "\x0b\x0c", "x  y \n z", "日本語 の テキスト です よ ね"]
 
@@ -185,6 +185,17 @@ def test_url_rules_and_classifier(spark):
     assert {u: got[u] for u in cases} == cases
 
 
+def test_url_classifier_reads_the_site_name_of_every_host(spark):
+    """Made-up sites, none of which the classifier has learned."""
+    blocked = ["www.casino-win.com", "m.free-bets.com", "mega-casino.com", "www.megacasino.net", "m.bet-casino.org", "pills-online.co.uk"]
+    allowed = ["www.bookshop-corner.com", "m.train-times.org", "blog.cooking-with-anna.com", "village-bakery.co.uk", "rivertales.net"]
+    learned = " ".join(address for address, _ in labelled_addresses())
+    assert not any(name in learned for host in blocked + allowed for name in host.split(".") if len(name) > 4)
+    pages = spark.createDataFrame([(f"https://{host}/en/1",) for host in blocked + allowed], "url string")
+    got = {r.host: r.verdict for r in judge_urls(pages, rules=[]).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("Just text &amp; more", "Just text & more"),
     ("<html><body><nav><a>Home</a></nav><article><h1>T</h1><p>It <b>wor</b>ks,\n well &lt;3.<p>Two<script>x</script></article><footer>c</footer>", "T It works, well <3. Two"),

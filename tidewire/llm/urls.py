@@ -16,20 +16,39 @@ STEPS = 300
 #: ``(host and path, verdict)``: holds for the host and all its subdomains,
 #: where the path starts alike.  The longest rule that fits decides.
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
-#: Names and paths of sites that a text corpus does not want, and of ordinary ones.
-BLOCKED = """casino-online.test/play/ www.casino-win.test/en/1299/ best-casino.test/bonus m.free-bets.test/en/77 free-bets.test/odds
-bets-now.test/live blog.sports-bets.test/en/5 cheap-pills.test/en/31.html www.cheap-pills.test/order buy-pills.test/shop pills-shop.test/de/8
-adult-x.test/en/12 m.adult-x.test/video xxx-adult.test/cam live-adult.test/fr/3 ads-track.test/en/9 www.ads-track.test/click?id=1
-track-ads.test/pixel ad-click.test/banner spam-farm.test/en/4 blog.spam-farm.test/es/71 link-farm.test/page/2 seo-spam.test/links
-poker-win.test/en/10 win-money.test/prize free-money.test/now cheap-loans.test/apply replica-watches.test/sale viagra-cheap.test/buy
-torrent-free.test/crack warez-x.test/keygen""".split()
-ALLOWED = """news.test/en/1299/ www.daily-news.test/world/2024 blog.gardening.test/en/5 library.test/books/31.html university.test/research
-museum.test/fr/12 www.recipes.test/bread m.weather.test/en/77 encyclopedia.test/wiki/River docs.software.test/manual
-history-notes.test/en/4 www.science.test/de/8 city-council.test/minutes theatre.test/season/2 mountain-hiking.test/routes
-language-school.test/es/71 www.thornton.test/en/3 blog.redstone.test/en/9 ionhearth.test/fr/3 theatlas.test/en/10
-m.northern.test/de/24 www.leather.test/en/88?page=2 other.test/en/15.html blog.thering.test/es/6#top stonehand.test/en/1
-parliament.test/debates open-data.test/tables railway.test/timetable poetry.test/poems/7 chess-club.test/games
-hospital.test/departments""".split()
+#: Made-up sites and paths that a text corpus does not want, and ordinary ones.
+BLOCKED = """casino-online/play/ best-casino/bonus grandcasino/en/77 casinoroyal/slots luckyslots/en/1299 slots-vegas/spin bets-now/live
+sports-bets/en/5 betwinner/odds bestbets/de/8 online-betting/match poker-room/en/10 pokerstar/table win-money/prize winbig/jackpot
+jackpot-city/es/4 free-money/now freeprizes/claim free-iphone/win buy-pills/shop pills-shop/de/8 dietpills/order cheapmeds/en/31.html
+cheap-loans/apply cheap-viagra/buy viagra-store/fr/2 paydayloans/fast fast-cash/en/12 replica-watches/sale cheapwatches/en/3 xxx-adult/cam
+live-adult/fr/3 adultvideos/en/12 adult-chat/join sexcams/live hot-sex/video porntube/watch xxxmovies/en/9 escort-girls/es/71 track-ads/pixel
+ad-click/banner adserver/click?id=1 ads-network/en/9 popads/serve clicktracker/r tracking-pixel/en/4 link-farm/page/2 seo-spam/links
+spamlinks/en/6 buy-backlinks/order content-farm/en/88 article-spam/es/6 torrent-free/crack warez-x/keygen crackedgames/download
+free-keygen/en/15.html""".split()
+ALLOWED = """news/en/1299/ daily-news/world/2024 gardening/en/5 citylibrary/books/31.html university/research museum/fr/12 recipes/bread
+weather/en/77 encyclopedia/wiki/River software-docs/manual history-notes/en/4 science/de/8 city-council/minutes theatre/season/2
+mountain-hiking/routes language-school/es/71 thornton/en/3 redstone/en/9 ionianhearth/fr/3 world-atlas/en/10 northern-line/de/24
+leatherwork/en/88?page=2 another-day/en/15.html gathering/es/6#top stonehand/en/1 parliament/debates open-data/tables railway/timetable
+poetry/poems/7 chess-club/games hospital/departments farmersmarket/en/12 spanish-lessons/es/4 track-and-field/results windmill/fr/2
+adulteducation/courses freedom-press/en/31.html cheese-makers/order bettertomorrow/en/6 linkedhistory/page/2 advent-calendar/december
+astronomy/stars birdwatching/en/9 botanic-garden/plants bridge-builders/en/8 cathedral/visit choir-music/concerts coastguard/en/2
+cookingschool/lessons cycling-routes/de/5 dentist-hill/contact earth-sciences/papers electric-trains/en/3 fireservice/advice
+fishing-village/fr/7 forestry/en/4 geology-today/rocks handwriting/letters harbour-town/es/2 knitting/patterns lighthouse/en/71
+literature/authors mathematics/proofs mother-tongue/words observatory/de/3 orchestra/season oldmaps/en/10 philosophy/essays
+primary-school/parents riverside/en/5 small-theatre/plays statistics/en/2024 teachers/handbook thinkers/en/12 translation/fr/8
+village-hall/events volunteers/join weekend-walks/en/6 woodwork/benches youth-orchestra/tour""".split()
+_BEFORE = ["", "www.", "m.", "blog."]
+_ENDINGS = [".com", ".net", ".org", ".info", ".co.uk", ".de", ".fr"]
+
+
+def labelled_addresses() -> list[tuple[str, int]]:
+    """The made-up sites as ``host/path`` and 1 for blocked.  Both kinds take turns
+    with the same subdomains and endings, so that only names and paths tell them apart."""
+    addresses = []
+    for blocked, sites in ((1, BLOCKED), (0, ALLOWED)):
+        for k, (name, _, path) in enumerate(site.partition("/") for site in sites):
+            addresses += [(f"{_BEFORE[j % 4]}{name}{_ENDINGS[j % 7]}/{path}", blocked) for j in (k, k + 9)]
+    return addresses
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -75,7 +94,7 @@ def train_url_model(labelled: list[tuple[str, str, int]]) -> tuple[float, np.nda
 
 def _split(address: str) -> tuple[str, str]:
     host, _, path = address.partition("/")
-    return host.removesuffix(".test"), "/" + path.partition("?")[0].partition("#")[0]
+    return host, "/" + path.partition("?")[0].partition("#")[0]
 
 
 def judge_urls(pages: DataFrame, url_column: str = "url", rules: list[tuple[str, str]] | None = None,
@@ -84,19 +103,18 @@ def judge_urls(pages: DataFrame, url_column: str = "url", rules: list[tuple[str,
     ``verdict`` (``allow`` or ``block``) and ``blocked_score``.
 
     Where no rule fits, the classifier decides, trained on ``labelled``: pairs of
-    an address ``host/path`` and 1 for blocked.  The last two labels of a host
-    tell nothing about a site and are left out.  A url without a host has a
-    score of 0 and is allowed.  Columns named like an added one are replaced.
+    an address ``host/path`` and 1 for blocked.  It reads the whole host.  A url
+    without a host has a score of 0 and is allowed.  Columns named like an added
+    one are replaced.
     """
     rules = RULES if rules is None else rules
-    labelled = [(a, 1) for a in BLOCKED] + [(a, 0) for a in ALLOWED] if labelled is None else labelled
+    labelled = labelled_addresses() if labelled is None else labelled
     bias, weights = train_url_model([(*_split(address), blocked) for address, blocked in labelled])
 
     @F.pandas_udf(T.DoubleType())
     def score(host: pd.Series, path: pd.Series) -> pd.Series:
         scores = []
         for name, rest in zip(host, path):
-            name = ".".join(name.split(".")[:-2]) if name.count(".") > 1 else name.split(".")[0]
             found = list(set(_grams(name, rest)))
             scores.append(1 / (1 + np.exp(-(bias + weights[found].sum() / np.sqrt(max(len(found), 1))))) if name else 0.0)
         return pd.Series(scores, dtype="float64")
