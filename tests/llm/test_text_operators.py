@@ -200,6 +200,11 @@ def test_url_classifier_reads_the_site_name_of_every_host(spark):
     (None, ""), ("", ""), ("Just text &amp; more", "Just text & more"),
     ("<html><body><nav><a>Home</a></nav><article><h1>T</h1><p>It <b>wor</b>ks,\n well &lt;3.<p>Two<script>x</script></article><footer>c</footer>", "T It works, well <3. Two"),
     ("<div class='menu'>A</div><div class='content'><p>Hello there, this is the text of the page.</p><div class='comments'><p>First!</p></div></div>", "Hello there, this is the text of the page."),
+    ("<html><head><meta charset=utf-8><title>T</title><body><article><p>The head has no end tag.</p></article>", "The head has no end tag."),
+    ("<head><title>T</title><link rel=x><article><p>Neither has it here.</p></article>", "Neither has it here."),
+    ("<head><title>T <b>x<body><article><p>The title has none either.</p></article>", "The title has none either."),
+    ("<title>T<article><p>No head, and an open title.</p></article>", "No head, and an open title."),
+    ("<head><title>How <div> works</title><noscript><img src=x><p>n</p></noscript><style>s</style></head><body><main><p>All of the head is hidden.</p></main>", "All of the head is hidden."),
 ])
 def test_main_text(spark, html, text):
     pages = spark.createDataFrame([(1, html)], "page_id int, html string").selectExpr("*", "5 AS text")

@@ -20,6 +20,10 @@ _HIDDEN = set("script style noscript template title head".split())
 #: An opening tag that ends open elements of these kinds, up to the nearest of the containers.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = set("ul ol dl table div article section main aside nav header footer form body html".split())
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+_IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
+#: A title that is closed.  All in it is text, tags too.
+_TITLE = re.compile(r"<title\b[^<>]*>(?:(?!<title\b|<body\b|</title\b).)*(?=</title\b)", re.I | re.S)
 _MARK = "data-part"
 
 
@@ -36,7 +40,7 @@ class Page(HTMLParser):
         self.parents, self.features, self.marks = [-1], [["#page"]], [None]
         self.text: list[tuple[int, str]] = []
         self.stack = [("#page", 0)]
-        self.feed(html)
+        self.feed(_TITLE.sub(lambda title: "<" + title[0][1:].replace("<", "&lt;"), html))
         self.close()
 
     def _node(self, features: list[str], mark: str | None = None) -> int:
@@ -50,7 +54,21 @@ class Page(HTMLParser):
             self.text.append((-1, " "))
         del self.stack[at:]
 
+    def _leave_head(self, tag: str) -> None:
+        """End an open head or title that ``tag`` cannot stand in."""
+        at = len(self.stack) - 1
+        if tag == "body":
+            at = next((k for k, (name, _) in enumerate(self.stack) if name in ("head", "title")), 0)
+        elif tag not in _INLINE:
+            while self.stack[at][0] in _INLINE:
+                at -= 1
+            at -= self.stack[at][0] == "title" and self.stack[at - 1][0] == "head"
+        if self.stack[at][0] == "head" or self.stack[at][0] == "title" and tag not in _INLINE:
+            self._end(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._leave_head(tag)
         if tag not in _INLINE:
             self.text.append((-1, " "))
             ends = _CLOSES.get(tag, {"p"})
@@ -73,6 +91,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip() and self.stack[-1][0] == "head":
+            self._end(len(self.stack) - 1)
         if data.strip() and not any(tag in _HIDDEN for tag, _ in self.stack):
             size = "long" if len(data) > 60 else "short"
             self.text.append((self._node([f"#{size}"]), data))
