@@ -152,6 +152,16 @@ def test_language_spans(spark):
     assert {r.lang_pred for r in identify_languages(table(spark, ODD), empty).collect()} == {"und"}
 
 
+def test_only_letters_of_any_script_have_a_language(spark):
+    model = LanguageModel(["en", "fr", "hi"], [["the of and that is with for this " * 50], ["le la les des été pour où avec " * 50], ["यह हिन्दी में है और नहीं " * 50]])
+    without = ["12 € – 30 €", "…", "🙂🙂", "\xa0\u2003", "٣٤٥", "❤\ufe0f 1\ufe0f\u20e3", "\u0301", "«»", "，。"]
+    texts = ["the", *without, "été…où – 5 €", "हिन्दी में", "e\u0301t"]
+    got = {r.doc_id: r for r in identify_languages(table(spark, texts).coalesce(1), model).collect()}
+    assert [(got[i].lang_pred, got[i].score, got[i].spans) for i in range(1, len(without) + 1)] == [("und", 0.0, [])] * len(without)
+    assert [(got[i].lang_pred, [(s.start, s.stop) for s in got[i].spans]) for i in (0, 10, 11)] == [("en", [(0, 3)]), ("fr", [(0, 6)]), ("hi", [(0, 10)])]
+    assert [(s.start, s.stop) for s in got[12].spans] == [(0, 3)]
+
+
 def test_held_out_accuracy_of_learned_models(spark, data_root):
     from tidewire.llm.queries import document_languages, document_toxicity
     sample = os.path.join(data_root, "sf0.1")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,46 @@ _PLAIN[NO_LETTER] = 32
 _PLAIN[65:91] = _PLAIN[97:123]
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """1 for every code point that is a letter, 2 for marks and joiners, which
+    belong to the letter before them, and 0 for all others."""
+    kinds = np.zeros(1 << 21, np.uint8)
+    for point in range(sys.maxunicode + 1):
+        kinds[point] = {"L": 1, "M": 2}.get(unicodedata.category(chr(point))[0], 0)
+    kinds[0x200C:0x200E] = 2
+    return kinds
+
+
+def letters_only(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts' bytes, with spaces for all characters beyond ASCII that are no letters."""
+    at = np.flatnonzero(data >= 0xC0)
+    if not len(at):
+        return data
+    lead = data[at].astype(np.int32)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    points = lead & (0x7F >> size)
+    for k in range(1, 4):
+        following = data[np.minimum(at + k, len(data) - 1)] & 0x3F
+        points = np.where(k < size, points << 6 | following, points)
+    kinds = _kinds()[points]
+    marks = np.flatnonzero(kinds == 2)
+    if len(marks):
+        # A run of marks is as its first one's neighbour: part of a word or not.
+        opens = np.ones(len(marks), bool)
+        opens[1:] = (np.diff(marks) > 1) | (at[marks[1:]] != at[marks[:-1]] + size[marks[:-1]]) | np.isin(at[marks[1:]], offsets)
+        first = marks[opens]
+        before = data[np.maximum(at[first] - 1, 0)]
+        letter = np.where(before < 128, ~NO_LETTER[before], kinds[np.maximum(first - 1, 0)] == 1)
+        letter &= ~np.isin(at[first], offsets)
+        kinds[marks] = letter[np.cumsum(opens) - 1]
+    at, size = at[kinds == 0], size[kinds == 0]
+    data = data.copy()
+    for k in range(4):
+        data[np.minimum(at + k, len(data) - 1)[k < size]] = 32
+    return data
+
+
 def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the two, and of the four, bytes that end at each byte; all that
     is no letter counts as one kind of byte."""
@@ -52,6 +95,7 @@ class LanguageModel:
         self.allowed = np.zeros((256, len(languages)), bool)
         for k, own in enumerate(texts):
             data = np.frombuffer(" ".join(own).encode(), np.uint8)
+            data = letters_only(data, np.array([0, len(data)]))
             for n, grams in enumerate(_grams(data)):
                 counts = np.bincount(grams, minlength=1 << _GRAM_BITS) + 0.1
                 self.scores[n, :, k] = np.log(counts / counts.sum())
@@ -114,7 +158,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """Add ``lang_pred``, the language of most letters, ``score``, its share of
     the letters, and ``spans``: ``(language, start, stop)`` in characters.
 
-    A text that is null or has no letter is ``und`` with score 0 and no spans,
+    A text that is null or has no letter of any script is ``und`` with score 0 and no spans,
     as is every text if the model has learned no language.  Other columns stay;
     those named like an added one are replaced.
     """
@@ -126,7 +170,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         names = np.array([*model.languages, UNKNOWN], object)
         for block in blocks(batches, text_column, _BLOCK_BYTES):
             data, offsets = utf8(block.column(text_column))
-            starts, ends, first = word_spans(data, offsets, NO_LETTER)
+            letters = letters_only(data, offsets)
+            starts, ends, first = word_spans(letters, offsets, NO_LETTER)
             if not model.languages:
                 starts, ends, first = starts[:0], ends[:0], first * 0
             scores = np.empty((len(starts), len(model.languages)), np.float32)
@@ -134,14 +179,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             while at < len(starts):
                 to = max(int(np.searchsorted(ends, starts[at] + (1 << 20))), at + 1)
                 low, high = starts[at], ends[to - 1]
-                scores[at:to] = model.word_scores(data[low:high], starts[at:to] - low, ends[at:to] - low)
+                scores[at:to] = model.word_scores(letters[low:high], starts[at:to] - low, ends[at:to] - low)
                 at = to
             labels = best_path(scores, first)
             owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            letters = np.bincount(owner * len(names) + labels, ends - starts, (len(first) - 1) * len(names)).reshape(-1, len(names))
-            letters[:, -1] += np.diff(first) == 0
-            best = letters.argmax(axis=1)
-            share = np.where(best == len(names) - 1, 0.0, letters.max(axis=1) / letters.sum(axis=1))
+            counts = np.bincount(owner * len(names) + labels, ends - starts, (len(first) - 1) * len(names)).reshape(-1, len(names))
+            counts[:, -1] += np.diff(first) == 0
+            best = counts.argmax(axis=1)
+            share = np.where(best == len(names) - 1, 0.0, counts.max(axis=1) / counts.sum(axis=1))
             opens = np.ones(len(labels), bool)
             opens[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
             opened = np.flatnonzero(opens)
