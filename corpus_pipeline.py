@@ -21,8 +21,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language; fill in missing ``lang``."""
-    judged = identify_languages(docs.select(*COLUMNS), train_language_model(docs))
+    """Drop documents whose text has no letter; fill in missing ``lang``.  Where
+    no document has a ``lang`` to learn from, it stays null."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.select(*COLUMNS).filter(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs.select(*COLUMNS), model)
     return judged.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

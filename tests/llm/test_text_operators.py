@@ -232,3 +232,25 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rows = run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in rows) == [0, 1, 6] and all(r.intact for r in rows)
     assert hashlib.sha256(bpe.decode(run(spark, str(tmp_path))).filter("doc_id = 0").first().decoded).digest() == hashlib.sha256(texts[0].encode()).digest()
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    from corpus_pipeline import keep_known_languages
+    rows = [(0, "some words", None, "s", 1), (None, "日本語", None, None, None), (2, None, None, "s", 1), (3, "12 € – 30 €", None, "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [tuple(r) for r in keep_known_languages(spark, docs, "").collect()] == rows[:2]
+
+
+def test_pipeline_keeps_clean_documents_with_nulls(spark, tmp_path):
+    from corpus_pipeline import run
+    rnd = random.Random(12)
+    text = lambda: " ".join(f"word{rnd.randint(0, 99999)}" for _ in range(60))
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    unlabelled = [(0, text(), None, "s", 1), (1, text(), None, None, 1), (2, text(), None, "s", None), (None, text(), None, "s", 1),
+                  (4, None, None, "s", 1), (5, "12 € – 30 €", None, "s", 1)]
+    for name, rows, lang in (("none", unlabelled, None),):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([(0, text())], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+        got = run(spark, f"{tmp_path}/{name}").collect()
+        assert {r.doc_id for r in got} == {r[0] for r in rows} - {4, 5} and len(got) == len(rows) - 2
+        assert {r.lang for r in got} == {lang} and all(r.intact for r in got)
