@@ -20,6 +20,7 @@ from tidewire.operators.dedup import keep_first
 from tidewire.operators.envelopes import envelope_violations as _violations
 from tidewire.operators.envelopes import envelopes
 from tidewire.operators.ordered import running
+from tidewire.operators.quoted_market import hourly_spread, trades_beside_quotes
 from tidewire.operators.typed import (
     accepted_quotes as _quotes,
     accepted_trades as _trades,
@@ -189,6 +190,27 @@ def _deduped_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _deduped_events(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
+    """Kept copy of every event of the given routes, with its typed values."""
+    c = classified_of(spark, data_dir).filter(F.col("route").isin(*routes))
+    env = envelopes(c, keep=("seq", "received_at", "trade", "quote"))
+    kept = _dedup_events(env.select("event_id", "seq", "received_at", "partition_key", "trade", "quote"))
+    return kept.select(F.col("partition_key").alias("symbol"), "received_at", "trade", "quote")
+
+
+def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade beside the best bid and ask that stood when it happened, and
+    whether its price lies outside them."""
+    return trades_beside_quotes(_deduped_events(spark, data_dir, "aggTrade", "bookTicker"))
+
+
+def hourly_quoted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liquidity per symbol and hour: spread and mid price, weighted by how long
+    each quote stood."""
+    quotes = _deduped_events(spark, data_dir, "bookTicker")
+    return hourly_spread(quotes.select("symbol", "received_at", "quote.update_id", "quote.bid_price", "quote.ask_price"))
+
+
 def accepted_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted frames and distinct events per route and symbol."""
     env = one_per_seq(envelopes(classified_of(spark, data_dir)).select("seq", "event_type", "partition_key", "event_id"))
