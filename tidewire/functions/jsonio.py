@@ -77,3 +77,30 @@ def stream_type(stream: Column) -> Column:
 def route(stype: Column) -> Column:
     """The stream type when it is exactly a routed type, else 'unknown'."""
     return F.when(stype.isin(*ROUTES), stype).otherwise(F.lit("unknown"))
+
+
+_STRING = r'"(?:[^"\\\\]|\\\\.)*"'
+
+
+def canonical_json(text: str) -> Column:
+    """One spelling per JSON value, for comparing the JSON texts in column ``text``.
+
+    ``text`` is written by ``to_json`` from a VARIANT, which already sorts keys and
+    settles escapes and white space; what is left are numbers, such as ``10``, ``10.0``
+    and ``1e1``.  Whole numbers become plain digits, others ``<digits>e<exponent>``.
+    """
+    # Tokens: strings, numbers, and all between them.  A number's digits are taken
+    # without its point, and zeros at either end move into the exponent.
+    number = """aggregate(array(x), CAST(NULL AS string), (_, n) -> aggregate(array(named_struct(
+            'digits', replace(regexp_extract(n, '^-?([0-9.]+)', 1), '.', ''),
+            'exponent', coalesce(CAST(nullif(regexp_extract(n, '[eE]([+-]?[0-9]+)$', 1), '') AS int), 0)
+                        - length(regexp_extract(n, '[.]([0-9]+)', 1)))), CAST(NULL AS string), (_, v) ->
+        CASE WHEN rtrim('0', v.digits) = '' THEN '0'
+             ELSE concat(if(startswith(n, '-'), '-', ''), ltrim('0', rtrim('0', v.digits)),
+                         CASE WHEN v.exponent + length(v.digits) - length(rtrim('0', v.digits)) BETWEEN 0 AND 400
+                              THEN repeat('0', v.exponent + length(v.digits) - length(rtrim('0', v.digits)))
+                              ELSE concat('e', v.exponent + length(v.digits) - length(rtrim('0', v.digits))) END) END))"""
+    tokens = f"regexp_extract_all({text}, '{_STRING}|-?[0-9][0-9.eE+-]*|[^\"0-9-]+', 0)"
+    spelled = f"array_join(transform({tokens}, x -> CASE WHEN x RLIKE '^-?[0-9]' THEN {number} ELSE x END), '')"
+    # Texts without a point or exponent outside strings are spelled so already.
+    return F.expr(f"CASE WHEN regexp_replace({text}, '{_STRING}', '') RLIKE '[0-9][.eE]|-0' THEN {spelled} ELSE {text} END")

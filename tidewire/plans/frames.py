@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import values as V
 from tidewire.functions.durations import to_micros
+from tidewire.functions.jsonio import canonical_json
 from tidewire.operators import metrics
 from tidewire.operators.classify import classify, decode_frames
 from tidewire.operators.dedup import dedup_events as _dedup_events
@@ -260,7 +261,7 @@ def hourly_trade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events delivered more than once: copies, first/last arrival, gap, same payload."""
     env = one_per_seq(envelopes(classified_of(spark, data_dir)).select(
-        "seq", "event_id", "event_type", "ingested_at", F.xxhash64("payload").alias("payload")))
+        "seq", "event_id", "event_type", "ingested_at", F.xxhash64(canonical_json("payload")).alias("payload")))
     rep = env.groupBy("event_id").agg(
         F.first("event_type").alias("event_type"),
         F.count("*").cast("bigint").alias("copies"),
