@@ -14,6 +14,7 @@ from tidewire.llm.near_duplicates import near_duplicates
 from tidewire.llm.quality import judge_quality
 from tidewire.llm.samples import bounded_sample, held_out
 from tidewire.llm.suffix_dedup import drop_repeated_strings
+from tidewire.llm.token_alignment import align_tokens
 from tidewire.llm.toxicity import TRAINING_ROWS, score_toxicity, train_toxicity_model
 from tidewire.llm.urls import judge_urls
 from tidewire.sources.tables import table_path
@@ -89,3 +90,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of ``pages``."""
     pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of ``documents``."""
+    documents, _ = align_tokens(spark.read.parquet(table_path(data_dir, "documents")))
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
