@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm.bpe import decode, encode
+from tidewire.llm.collocations import collocations
 from tidewire.llm.containment import contained_items
 from tidewire.llm.html_text import extract_main_text
 from tidewire.llm.language import identify_languages, train_language_model
@@ -96,3 +97,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the tokens that two tokenizers make of ``documents``."""
     documents, _ = align_tokens(spark.read.parquet(table_path(data_dir, "documents")))
     return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of ``documents``, by language."""
+    return collocations(spark.read.parquet(table_path(data_dir, "documents")))
