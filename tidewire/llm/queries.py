@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tidewire.llm.containment import contained_items
 from tidewire.llm.html_text import extract_main_text
 from tidewire.llm.language import identify_languages, train_language_model
 from tidewire.llm.line_dedup import drop_repeated_lines
+from tidewire.llm.mixing import mix_sources
 from tidewire.llm.near_duplicates import near_duplicates
 from tidewire.llm.quality import judge_quality
 from tidewire.llm.samples import bounded_sample, held_out
@@ -102,3 +105,11 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest collocations of ``documents``, by language."""
     return collocations(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources of ``documents``, which weigh 5, 2 and 1 in turn."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "source")
+    names = sorted((row.source for row in docs.select("source").distinct().collect()), key=lambda name: (name is None, name or ""))
+    documents, _ = mix_sources(docs, dict(zip(names, cycle((5, 2, 1)))))
+    return documents.select("doc_id", "size", "source_size", "target", "taken")
