@@ -21,19 +21,23 @@ from pyspark.sql import functions as F
 from tidewire.session import materialize
 
 
+def place_among(bounds: list[int], value: Column) -> Column:
+    """How many of the ascending ``bounds`` lie below ``value``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) < value, at + step).otherwise(at))
+
+
 def range_number(df: DataFrame, order: str) -> Column:
     """The range that a row's ``order`` value falls into, counted from 0.  Equal
     values share a range.  Only the bounds, one per shuffle partition, reach the
     driver."""
     ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / ranges for k in range(1, ranges)]
-    bounds = sorted(set(df.agg(F.percentile_approx(order, shares, max(10_000, 20 * ranges))).first()[0] or ())) if shares else []
-    if not bounds:
-        return F.lit(0)
-    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
-    # Binary search: a step is taken while the bound it reaches lies below the value.
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) < F.col(order), at + step).otherwise(at))
+    bounds = df.agg(F.percentile_approx(order, shares, max(10_000, 20 * ranges))).first()[0] if shares else None
+    return place_among(sorted(set(bounds or ())), F.col(order))
 
 
 def running(
