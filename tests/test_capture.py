@@ -37,3 +37,23 @@ def test_lines_and_numbers(spark):
     assert counts["capture-000-00000.jsonl"].undecodable == 2
     times = {r.path.split("/")[-1]: r.modified_at for r in lines.collect()}
     assert str(times["capture-000-00000.jsonl"]) == "2026-08-09 18:26:40"
+
+
+def test_files_read_in_many_splits_keep_exact_line_numbers(spark, tmp_path):
+    """Made-up lines of many lengths, some longer than a split."""
+    import random
+    rnd = random.Random(3)
+    wanted = {}
+    for name in ("a.jsonl", "b.jsonl", "empty.jsonl"):
+        lines = [f"{k}:" + rnd.choice(["", "x", "é" * 40, "y" * 3000]) + rnd.choice(["", "\r"]) for k in range(400 if name != "empty.jsonl" else 0)]
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in lines)[:-1].encode())
+        wanted |= {(name, k + 1): line for k, line in enumerate(lines)}
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1000b")
+    try:
+        lines = read_capture_files(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 3
+        assert {(r.path, r.line_no): r.line for r in lines.collect()} == wanted
+    finally:
+        spark.conf.set(key, before)

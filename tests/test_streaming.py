@@ -135,3 +135,19 @@ def test_guard_rejects_one_wrong_clock_and_lands_the_rest(spark, tmp_path):
     assert (record.seq, record.status, record.errors) == (0, "invalid_payload", ["trade_time_ms:implausible_time"])
     again = sm.guarded_stream_landing(spark, folder, base_dir=f"{folder}/store", rejected_dir=rejected_dir, checkpoint_dir=f"{folder}/cp")
     assert again.count() == 39
+
+
+def test_heartbeats_go_on_across_batches_and_restarts(spark, arrival, batch, tmp_path):
+    import shutil
+    from tidewire.operators.typed import with_event_fields
+    want = metrics.heartbeats(one_per_seq(with_event_fields(batch).select("seq", "status", "route", "symbol", "dedup_key")))
+    columns = want.columns
+    source = tmp_path / "frames"
+    source.mkdir()
+    files = sorted(os.listdir(arrival))
+    for part in (files[:2], files[2:]):
+        for name in part:
+            shutil.copy2(os.path.join(arrival, name), source / name)
+        assert sm.heartbeat_stream(spark, str(source), f"{tmp_path}/log", f"{tmp_path}/cp").batches == 2
+    got = spark.read.parquet(f"{tmp_path}/log/heartbeats").select(*columns)
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() > 2

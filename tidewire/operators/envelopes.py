@@ -16,7 +16,7 @@ ENVELOPE_FIELDS = [
 
 def envelopes(
     classified: DataFrame,
-    schema_version: str = V.DEFAULT_SCHEMA_VERSION,
+    schema_version: str | F.Column = V.DEFAULT_SCHEMA_VERSION,
     source: str = V.DEFAULT_SOURCE,
     keep: tuple[str, ...] = ("seq",),
 ) -> DataFrame:

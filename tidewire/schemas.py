@@ -45,6 +45,9 @@ ENVELOPE = StructType([
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+# One landed envelope of a configuration's own store.
+CONFIGURED_ENVELOPE = StructType([StructField("config_id", LongType()), StructField("environment", StringType()), *ENVELOPE.fields])
+
 # One rejected frame, as written to the rejected-record store.
 REJECT = StructType([
     StructField("seq", LongType()),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import capture
 from tidewire.session import prepare, work_dir
-from tidewire.sources.capture_files import capture_files, files_to_lines
+from tidewire.sources.capture_files import capture_lines, number_lines
 from tidewire.streaming.common import StreamReport, run
 
 COUNTER_COLUMNS = ["path", "received", "processed", "agg_trades", "book_tickers", "failed", "undecodable"]
@@ -17,7 +17,7 @@ def capture_ingest_stream(spark: SparkSession, capture_root: str, out_dir: str,
                           max_files_per_trigger: int = 100) -> StreamReport:
     """Per-file counters of new capture files, in modification-time order.
 
-    A file is read whole in exactly one micro-batch, so its counters need no
+    All splits of a file are read in one micro-batch, so its counters need no
     state across batches: each batch aggregates its own files and writes them
     to ``out_dir/batch_id=N`` (rewritten if the batch is replayed).  The file
     source's checkpoint records which files were taken, so a restart counts
@@ -25,14 +25,14 @@ def capture_ingest_stream(spark: SparkSession, capture_root: str, out_dir: str,
     """
     prepare(spark)
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = capture_files(reader, capture_root)
+    lines = capture_lines(reader, capture_root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = capture.file_counters(capture.classify_lines(files_to_lines(batch)))
+        counts = capture.file_counters(capture.classify_lines(number_lines(batch)))
         counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{out_dir}/batch_id={batch_id}")
 
-    query = (files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    query = (lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     report = StreamReport([out_dir], [checkpoint])
     run(query, report, "capture")

@@ -14,10 +14,10 @@ from tidewire.operators import metrics
 from tidewire.operators.classify import classify
 from tidewire.operators.envelopes import envelopes, is_landable
 from tidewire.operators.guard import reject_future_trades
-from tidewire.operators.typed import rejected
+from tidewire.operators.typed import one_per_seq, rejected, with_event_fields
 from tidewire.plans.landing import DEFAULT_PREFIX
 from tidewire.schemas import ENVELOPE, ENVELOPE_COLUMNS, REJECT
-from tidewire.session import work_dir
+from tidewire.session import materialize, work_dir
 from tidewire.sinks.json_lines import HOUR_COLUMN, TIMESTAMP_FORMAT, read_hourly
 from tidewire.sources.tables import table_path
 from tidewire.streaming.common import StreamReport, distinct_seq, frame_stream, run
@@ -33,15 +33,21 @@ def running_counters(spark: SparkSession, source: str, out_dir: str, checkpoint:
                      max_files_per_trigger: int = 1) -> StreamReport:
     """Keep ingestion totals across micro-batches; after every batch the
     complete totals row is written to ``out_dir/batch_id=N`` (rewritten if the
-    batch is replayed after a failure, so a restart never double-counts)."""
-    frames = distinct_seq(classify(frame_stream(spark, source, max_files_per_trigger)).select("seq", "status", "route"))
-    totals = frames.groupBy().agg(*metrics.counter_aggs())
+    batch is replayed after a failure, so a restart never double-counts).
+
+    The state is a bitmap of the seqs seen per outcome, about a bit per frame, so
+    a stored copy changes nothing, whenever it comes."""
+    frames = classify(frame_stream(spark, source, max_files_per_trigger))
+    seen = frames.groupBy(F.bitmap_bucket_number("seq").alias("bucket"), "status", "route").agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("seqs"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        counted = F.bitmap_count("seqs")
+        totals = batch.agg(*[F.coalesce(F.sum(flag * counted), F.lit(0)).cast("bigint").alias(name) for name, flag in metrics.counter_flags().items()])
+        totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{out_dir}/batch_id={batch_id}")
 
-    query = (totals.writeStream.outputMode("complete").foreachBatch(write_batch)
+    query = (seen.writeStream.outputMode("complete").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     report = StreamReport([out_dir], [checkpoint])
     run(query, report, "counters")
@@ -64,6 +70,43 @@ def stream_ingest_counters(spark: SparkSession, data_dir: str, out_dir: str | No
     return latest_counters(spark, out_dir)
 
 
+def heartbeat_stream(spark: SparkSession, source: str, log_dir: str, checkpoint: str, max_files_per_trigger: int = 1) -> StreamReport:
+    """Append the service's heartbeats to ``log_dir/heartbeats`` while frames
+    arrive in seq order.
+
+    Each batch goes on from the counters and the last seq that the batch before it
+    left in ``log_dir/counters``, so neither a restart nor a replayed batch changes
+    a heartbeat.  A frame at or below the last seq is a stored copy.
+    """
+    frames = with_event_fields(classify(frame_stream(spark, source, max_files_per_trigger)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = lambda name, number: f"{log_dir}/{name}/batch_id={number}"
+        before = spark.read.parquet(folder("counters", batch_id - 1)).first().asDict() if batch_id else {}
+        new = one_per_seq(batch) if before.get("last_seq") is None else one_per_seq(batch.filter(F.col("seq") > before["last_seq"]))
+        new = materialize(new)
+        metrics.heartbeats(new, before=before).write.mode("overwrite").parquet(folder("heartbeats", batch_id))
+        counters = new.agg(*metrics.counter_aggs(), F.max("seq").alias("last_seq"))
+        counters.select(*[(F.col(name) + before.get(name, 0)).alias(name) for name in metrics.COUNTER_COLUMNS],
+                        F.coalesce("last_seq", F.lit(before.get("last_seq")).cast("bigint")).alias("last_seq")
+                        ).write.mode("overwrite").parquet(folder("counters", batch_id))
+
+    query = (frames.select("seq", "status", "route", "symbol", "dedup_key").writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    report = StreamReport([f"{log_dir}/heartbeats"], [checkpoint])
+    run(query, report, "heartbeats")
+    return report
+
+
+def stream_ingest_heartbeats(spark: SparkSession, data_dir: str, log_dir: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
+    """The heartbeat log of the frame table read as a stream."""
+    base = work_dir(spark, "stream-heartbeats")
+    log_dir = log_dir or f"{base}/log"
+    heartbeat_stream(spark, table_path(data_dir, "frames"), log_dir, checkpoint or f"{base}/checkpoint")
+    return spark.read.parquet(f"{log_dir}/heartbeats").drop("batch_id")
+
+
 def deduplicated_events(frames: DataFrame, event_type: str, delay: str,
                         schema_version: str, source: str, max_ahead: str | None = None) -> DataFrame:
     """Envelopes of one event type, late copies dropped, one per event id.
