@@ -254,3 +254,38 @@ def test_pipeline_keeps_clean_documents_with_nulls(spark, tmp_path):
         got = run(spark, f"{tmp_path}/{name}").collect()
         assert {r.doc_id for r in got} == {r[0] for r in rows} - {4, 5} and len(got) == len(rows) - 2
         assert {r.lang for r in got} == {lang} and all(r.intact for r in got)
+
+
+def test_languages_are_counted_by_letters_and_can_be_many(spark):
+    """Made-up languages, each with words of its own."""
+    model = LanguageModel(["en", "ru"], [["the of and that is with for this " * 50], ["это и на не что он как для " * 50]])
+    mixed = "the and that is with for this the of " + "это что как для не он"
+    assert identify_languages(table(spark, [mixed]), model, with_spans=False).first().lang_pred == "en"
+    rnd = random.Random(2)
+    own = [["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for _ in range(200)]
+    many = LanguageModel([f"l{k:03}" for k in range(200)], [[" ".join(words * 5)] for words in own])
+    got = identify_languages(table(spark, [" ".join(words) for words in own]), many).collect()
+    assert [r.lang_pred for r in sorted(got, key=lambda r: r.doc_id)] == many.languages
+
+
+def test_near_copies_of_a_large_group_match_brute_force(spark):
+    """Made-up copies that stray from one text by a twentieth to a third of it, so
+    that most pairs lie between 0.4 and 0.75."""
+    rnd = random.Random(13)
+    original = [f"w{k}" for k in range(150)]
+    texts = []
+    for _ in range(250):
+        copy = list(original)
+        for _ in range(rnd.randint(1, 10)):
+            copy[rnd.randrange(len(copy))] = rnd.choice([f"new{rnd.randint(0, 10 ** 9)}", f"common{rnd.randint(0, 9)}"])
+        texts.append(" ".join(copy))
+    sets = [shingle_set(t) for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts) - 50
+    got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert [got[k] for k in range(len(texts))] == group

@@ -96,6 +96,14 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both * (100 + PERCENT) >= PERCENT * (F.size("a_set") + F.size("b_set"))).select("a", "b")
 
 
+def _shared_with_others(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(id, n_shared)``: how many of a document's shingles some document of
+    another group has.  No link to another group can rest on more."""
+    own = placed.select("id", "component").distinct().join(sets, "id").select("id", "component", F.explode("shingles").alias("shingle"))
+    across = own.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return own.join(across, "shingle").groupBy("id").agg(F.count("*").alias("n_shared"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that are linked by a shingle similarity of 0.75 or more.
 
@@ -107,7 +115,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     * Classes are posted under their rarest MinHash coordinate values.  Each is
       compared with the head of a posting list that it meets most often, for a
       few rounds, which joins nearly all of a group without pairing its members.
-      Then all lists that still hold several groups yield the pairs between them.
+      Then all lists that still hold several groups yield the pairs between them,
+      but for those that have too few shingles which any other group has.
     * Candidate pairs are confirmed on their full sets.
 
     A null, empty or blank text has no shingle and is linked with nothing.  A
@@ -135,14 +144,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select("token")
     placed = materialize(placed.join(mixed, "token"))
-    left, right = (placed.select("token", F.col("id").alias(x), F.col("component").alias(f"{x}_group"),
-                                 F.col("n_shingles").alias(f"{x}_size")) for x in "ab")
-    across = left.join(right, "token").filter(
-        (F.col("a_group") < F.col("b_group")) & (100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
-    ).select("a", "b").distinct()
-    left, right = (signed.select(F.col("id").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab")
-    colliding = across.join(left, "a").join(right, "b").filter(
-        F.size(F.array_intersect("a_signature", "b_signature")) >= MATCHES).select("a", "b")
+    shared = _shared_with_others(placed, sets)
+    fit = placed.join(shared, "id").filter(100 * F.col("n_shared") >= PERCENT * F.col("n_shingles"))
+    posted = fit.groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    placed = materialize(fit.join(posted, "id").join(signed.select("id", "signature"), "id"))
+    left, right = (placed.select("token", F.col("id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in (
+        "component", "n_shingles", "n_shared", "tokens", "signature")]) for x in "ab")
+    # Two documents meet in several lists; the first of these gives the pair.
+    colliding = left.join(right, "token").filter(
+        (F.col("a_component") < F.col("b_component"))
+        & (100 * F.least("a_n_shingles", "b_n_shingles") >= PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
+        & ((100 + PERCENT) * F.least("a_n_shared", "b_n_shared") >= PERCENT * (F.col("a_n_shingles") + F.col("b_n_shingles")))
+        & (F.array_min(F.array_intersect("a_tokens", "b_tokens")) == F.col("token"))
+        & (F.size(F.array_intersect("a_signature", "b_signature")) >= MATCHES)).select("a", "b")
     found = _alike(colliding, sets)
     grouped = components(found if links is None else links.union(found))
 
