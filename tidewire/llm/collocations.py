@@ -22,9 +22,9 @@ COVERED_PERCENT = 50
 UNKNOWN = "und"
 LONGEST = 3
 #: Text that makes up one shard.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 6 << 20
 #: Local counts that one part of the union holds, by bytes of text.
-_PART_BYTES = 32 << 20
+_PART_BYTES = 8 << 20
 #: Size of the filter that the second pass carries, whatever the size of the corpus.
 FILTER_BITS = 27
 
@@ -48,7 +48,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[n
         last = hashes[size - 1:]
         total = total[:len(last)] + last * _PLACE[size - 1]
         at = np.flatnonzero((piece[size - 1:] == piece[:len(last)]) & (owner[size - 1:] == owner[:len(last)]))
-        found.append((mix(total[at] + np.uint64(size)), at, np.full(len(at), size)))
+        found.append((mix(total[at] + np.uint64(size)), at.astype(np.int32), np.full(len(at), size, np.int8)))
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.uint64), starts, starts)
 
 
@@ -117,8 +117,7 @@ def _exact_counts(shared):
             starts, ends, first = word_spans(data, offsets, _BETWEEN)
             owner = (np.searchsorted(first, word, side="right") - 1).tolist()
             text = data.tobytes().lower()  # of bytes, so A-Z only
-            low, high = starts.tolist(), ends.tolist()
-            found = [b" ".join([text[low[k]:high[k]] for k in range(w, w + n)]).decode() for w, n in zip(word.tolist(), size.tolist())]
+            found = [b" ".join(text[low:high].split()).decode() for low, high in zip(starts[word].tolist(), ends[word + size - 1].tolist())]
             words: dict[str, int] = {}
             for name, n in zip(languages, np.diff(first).tolist()):
                 words[name] = words.get(name, 0) + n
