@@ -27,7 +27,8 @@ REMEMBERED = 5_000_000
 #: A single space between visible characters.  A byte-level token starts there,
 #: and so does a piece, unless the vocabulary has pieces of several words.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
+_ZSTD = pa.Codec("zstd", compression_level=1)
 
 
 class Strings:
@@ -162,8 +163,8 @@ class Aligner:
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
         """Per text the numbers of tokens, groups and links and the groups' hash;
-        for all texts the distinct linked id pairs, how often each is linked, and
-        the place of every link's pair among them."""
+        for all texts the distinct linked id pairs, how often each is linked, and,
+        packed, the place of every link's pair among them."""
         if self.characters > REMEMBERED:
             self.forget()
         if self.sides[1].single_words:
@@ -182,7 +183,7 @@ class Aligner:
                 hashes[k] = hashlib.sha256(b"".join(map(self.groups.__getitem__, own))[:-1]).hexdigest()
                 links.append(b"".join(map(self.links.__getitem__, own)))
         pairs, link, linked = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True, return_counts=True)
-        return dict(zip(_COUNTS, counts.T)) | {"groups_sha256": hashes, "pairs": pairs, "linked": linked, "links": link.astype(np.int32)}
+        return dict(zip(_COUNTS, counts.T)) | {"groups_sha256": hashes, "pairs": pairs, "linked": linked, "links": [_ZSTD.compress(link.astype(np.int32), asbytes=True)]}
 
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -196,9 +197,9 @@ def _row(values: pa.Array) -> pa.Array:
 def _score(block: pa.Table, pairs: pa.Table) -> pa.Table:
     """The documents of a block, with what its pairs are counted in all documents."""
     whole = {name: block.column(name).combine_chunks().flatten() for name in block.column_names if name != "block"}
-    links = whole.pop("links").to_numpy()
-    place = pairs.column("place").to_numpy()
     ends = np.concatenate([[0], np.cumsum(whole["n_links"].to_numpy())])
+    links = np.frombuffer(_ZSTD.decompress(whole.pop("links")[0].as_py(), 4 * int(ends[-1]), asbytes=True), np.int32)
+    place = pairs.column("place").to_numpy()
     for name in ("n_best", "count_sum"):
         values = np.zeros(len(place), np.int64)
         values[place] = pairs.column(name).to_numpy()
@@ -243,7 +244,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str | None = None, piece_path
 
     per_document = f"doc_id array<{id_type}>, " + ", ".join(f"{name} array<long>" for name in _COUNTS) + ", groups_sha256 array<string>"
     aligned = materialize(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        run, f"block long, {per_document}, pairs array<long>, linked array<long>, links array<int>"))
+        run, f"block long, {per_document}, pairs array<long>, linked array<long>, links array<binary>"))
     named = aligned.select("block", F.posexplode(F.arrays_zip("pairs", "linked")).alias("place", "pair")).select("block", "place", "pair.*")
     b = F.col("pairs").bitwiseAND(0xFFFFFFFF)
     counts = named.groupBy("pairs").agg(F.sum("linked").alias("linked"))
