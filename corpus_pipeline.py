@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs.select(*COLUMNS).filter(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs.select(*COLUMNS), model)
+    judged = identify_languages(docs.select(*COLUMNS), model, with_spans=False)
     return judged.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

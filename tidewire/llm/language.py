@@ -22,8 +22,9 @@ TRAINING_ROWS = 4_000
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 _GRAM_BITS = 17
-#: Texts are labelled together in blocks of this size, one word of each at a time.
-_BLOCK_BYTES = 5 << 20
+#: Texts are labelled together in blocks, one word of each at a time.  A block
+#: has so many bytes, divided by the number of languages.
+_BLOCK_CELLS = 8 << 20
 
 #: First bytes of UTF-8 characters by script: Latin, Greek, Cyrillic, Armenian
 #: and Hebrew, Arabic, Indic and other South Asian, kana, Han, Hangul.
@@ -118,14 +119,14 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
     """The language of every word on the best path through each text, where a
     change of language costs ``penalty``.  All texts advance together."""
     if not scores.size:
-        return np.zeros(len(scores), np.int8)
+        return np.zeros(len(scores), np.int16)
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")
     begins, sizes = first[:-1][order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0) + 1), side="right")
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, np.int16)
     state = np.zeros((len(sizes), scores.shape[1]), np.float32)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     for step, n in enumerate(active.tolist()):
         own, at = state[:n], begins[:n] + step
         best = own.argmax(axis=1)
@@ -133,7 +134,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
         switch = own < top - penalty
         came[at] = np.where(switch, best[:, None], stay)
         own[:] = np.where(switch, top - penalty, own) - top + scores[at]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     current = state.argmax(axis=1)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
@@ -154,21 +155,38 @@ def train_language_model(labelled: DataFrame, id_column: str = "doc_id", text_co
     return LanguageModel(languages, [[row.text for row in rows if row.language == language] for language in languages])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def _spans(names: np.ndarray, labels: np.ndarray, owner: np.ndarray, first: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+           texts: np.ndarray) -> pa.Array:
+    """A list per text of its stretches of one language.  ``starts`` and ``ends``
+    of the words and the start of each of the ``texts`` count characters."""
+    opens = np.ones(len(labels), bool)
+    opens[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
+    opened = np.flatnonzero(opens)
+    closed = np.append(opened[1:], len(labels))[:len(opened)] - 1
+    begin = texts[owner[opened]]
+    spans = pa.StructArray.from_arrays(
+        [pa.array(names[labels[opened]], pa.string()), pa.array((starts[opened] - begin).astype(np.int64)),
+         pa.array((ends[closed] - begin).astype(np.int64))], ["language", "start", "stop"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(opened, first).astype(np.int32)), spans)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text", with_spans: bool = True) -> DataFrame:
     """Add ``lang_pred``, the language of most letters, ``score``, its share of
-    the letters, and ``spans``: ``(language, start, stop)`` in characters.
+    the letters, and ``spans``: ``(language, start, stop)`` in characters.  Without
+    ``with_spans``, the last one is left out.
 
     A text that is null or has no letter of any script is ``und`` with score 0 and no spans,
     as is every text if the model has learned no language.  Other columns stay;
     those named like an added one are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    added = ["lang_pred", "score", "spans"]
+    added = ["lang_pred", "score", "spans"][:3 if with_spans else 2]
+    piece_bytes = max((_BLOCK_CELLS >> 2) // max(len(model.languages), 1), 1 << 14)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for block in blocks(batches, text_column, _BLOCK_BYTES):
+        for block in blocks(batches, text_column, 4 * piece_bytes):
             data, offsets = utf8(block.column(text_column))
             letters = letters_only(data, offsets)
             starts, ends, first = word_spans(letters, offsets, NO_LETTER)
@@ -177,33 +195,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             scores = np.empty((len(starts), len(model.languages)), np.float32)
             at = 0
             while at < len(starts):
-                to = max(int(np.searchsorted(ends, starts[at] + (1 << 20))), at + 1)
+                to = max(int(np.searchsorted(ends, starts[at] + piece_bytes)), at + 1)
                 low, high = starts[at], ends[to - 1]
                 scores[at:to] = model.word_scores(letters[low:high], starts[at:to] - low, ends[at:to] - low)
                 at = to
             labels = best_path(scores, first)
             owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            counts = np.bincount(owner * len(names) + labels, ends - starts, (len(first) - 1) * len(names)).reshape(-1, len(names))
+            characters = np.zeros(len(data) + 1, np.int32)
+            np.cumsum((data & 0xC0) != 0x80, dtype=np.int32, out=characters[1:])
+            letters = characters[ends] - characters[starts]
+            counts = np.bincount(owner * len(names) + labels, letters, (len(first) - 1) * len(names)).reshape(-1, len(names))
             counts[:, -1] += np.diff(first) == 0
             best = counts.argmax(axis=1)
             share = np.where(best == len(names) - 1, 0.0, counts.max(axis=1) / counts.sum(axis=1))
-            opens = np.ones(len(labels), bool)
-            opens[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
-            opened = np.flatnonzero(opens)
-            closed = np.append(opened[1:], len(labels))[:len(opened)] - 1
-            characters = np.zeros(len(data) + 1, np.int32)
-            np.cumsum((data & 0xC0) != 0x80, dtype=np.int32, out=characters[1:])
-            begin = characters[offsets[owner[opened]]]
-            spans = pa.StructArray.from_arrays(
-                [pa.array(names[labels[opened]], pa.string()), pa.array((characters[starts[opened]] - begin).astype(np.int64)),
-                 pa.array((characters[ends[closed]] - begin).astype(np.int64))], ["language", "start", "stop"])
-            rows = pa.array(np.searchsorted(opened, first).astype(np.int32))
-            for name, column in zip(added, (pa.array(names[best], pa.string()), pa.array(share), pa.ListArray.from_arrays(rows, spans))):
+            columns = [pa.array(names[best], pa.string()), pa.array(share)]
+            if with_spans:
+                columns.append(_spans(names, labels, owner, first, characters[starts], characters[ends], characters[offsets]))
+            for name, column in zip(added, columns):
                 block = block.append_column(name, column)
             yield block
 
     docs = docs.drop(*added)
     span = T.StructType().add("language", "string").add("start", "long").add("stop", "long")
-    schema = T.StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double").add("spans", T.ArrayType(span))
-    return docs.mapInArrow(run, schema)
+    schema = T.StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(run, schema.add("spans", T.ArrayType(span)) if with_spans else schema)
 

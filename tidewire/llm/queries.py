@@ -69,7 +69,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", held_out("doc_id", 4, 2))
     model = train_language_model(docs.filter("NOT held_out"))
-    return identify_languages(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_languages(docs.drop("lang"), model, with_spans=False).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
