@@ -28,6 +28,7 @@ _PART_BYTES = 8 << 20
 #: Size of the filter that the second pass carries, whatever the size of the corpus.
 FILTER_BITS = 27
 
+_ZSTD = pa.Codec("zstd", compression_level=1)
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN = _BREAK.copy()
@@ -52,6 +53,16 @@ def phrases(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[n
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.uint64), starts, starts)
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """Ascending 32-bit hashes as compressed gaps, bytes of equal weight together."""
+    return _ZSTD.compress(np.diff(hashes, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    gaps = np.frombuffer(_ZSTD.decompress(packed, 4 * size, asbytes=True), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def _seeds(languages: list[str]) -> np.ndarray:
     seed = {name: int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in set(languages)}
     return np.array([seed[name] for name in languages], np.uint64)
@@ -74,7 +85,7 @@ def _local_phrases(total_bytes: int, part_bits: int):
             part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64)
             cuts = np.searchsorted(part, np.arange((1 << part_bits) + 1)).tolist()
             within = (hashes >> np.uint64(32 - part_bits)).astype(np.uint32)
-            rows = [(k, within[a:b].tobytes(), counts[a:b].tobytes(), below) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a or below]
+            rows = [(k, _pack(within[a:b]), counts[a:b].tobytes(), below) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a or below]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.int64()))],
                                                  ["part", "hashes", "counts", "below"])
@@ -87,8 +98,9 @@ def _union(part_bits: int):
     bits = FILTER_BITS - part_bits
 
     def run(table: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint32)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8)
+        own = table.column("counts").to_pylist()
+        hashes = np.concatenate([_unpack(packed, len(counts)) for packed, counts in zip(table.column("hashes").to_pylist(), own)])
+        counts = np.frombuffer(b"".join(own), np.uint8)
         missing = SUPPORT - sum(table.column("below").to_pylist())
         order = np.argsort(hashes, kind="stable")
         hashes = hashes[order]
