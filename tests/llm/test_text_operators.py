@@ -1,9 +1,12 @@
 """Text operators on small made-up rows, against plain Python versions."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,7 +15,7 @@ import tiktoken
 from tidewire.llm import bpe
 from tidewire.llm.components import components
 from tidewire.llm.containment import contained_items
-from tidewire.llm.html_text import extract_main_text
+from tidewire.llm.html_text import Page, TreeModel, extract_main_text, labelled_pages
 from tidewire.llm.language import LanguageModel, identify_languages, train_language_model
 from tidewire.llm.line_dedup import drop_repeated_lines
 from tidewire.llm.near_duplicates import near_duplicates
@@ -206,6 +209,9 @@ def test_url_classifier_reads_the_site_name_of_every_host(spark):
     assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
 
 
+PROSE = "The council met on Monday and spoke for hours about the new bridge. It will open in spring, if all goes well."
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("Just text &amp; more", "Just text & more"),
     ("<html><body><nav><a>Home</a></nav><article><h1>T</h1><p>It <b>wor</b>ks,\n well &lt;3.<p>Two<script>x</script></article><footer>c</footer>", "T It works, well <3. Two"),
@@ -214,6 +220,11 @@ def test_url_classifier_reads_the_site_name_of_every_host(spark):
     ("<head><title>T</title><link rel=x><article><p>Neither has it here.</p></article>", "Neither has it here."),
     ("<head><title>T <b>x<body><article><p>The title has none either.</p></article>", "The title has none either."),
     ("<title>T<article><p>No head, and an open title.</p></article>", "No head, and an open title."),
+    (f"<body><h1>Bridge</h1><p>{PROSE}</p><p>See <a>this page</a>.</p></body>", f"Bridge {PROSE} See this page."),
+    (f"<body><div><a>Home</a> <a>News</a></div><div><h2>Bridge</h2>{PROSE}<br>Soon.</div><div class='footer'>c</div></body>", f"Bridge {PROSE} Soon."),
+    (f"<div class='container'><div class='row'><div class='col-md-8'><h1>Bridge</h1><p>{PROSE}</p></div><div class='col-md-4'><ul><li><a>One</a></li><li><a>Two</a></li></ul></div></div></div>", f"Bridge {PROSE}"),
+    ("<body><nav><a>Home</a></nav><footer>c</footer></body>", ""),
+    (f"<article><p>{PROSE}</p><textarea>Your view</textarea><select><option>a</select><p>End.</p></article>", f"{PROSE} End."),
     ("<head><title>How <div> works</title><noscript><img src=x><p>n</p></noscript><style>s</style></head><body><main><p>All of the head is hidden.</p></main>", "All of the head is hidden."),
 ])
 def test_main_text(spark, html, text):
@@ -221,6 +232,28 @@ def test_main_text(spark, html, text):
     assert extract_main_text(pages).first().text == text
 
 
+def test_unclosed_elements_take_linear_time():
+    started = time.process_time()
+    page = Page("<span>x" * 60_000 + "<p><b>y</i>" * 60_000)
+    assert len(page.parents) == 300_001 and time.process_time() - started < 30
+
+
+def test_beliefs_match_enumeration():
+    """The messages give the same odds as a sum over all labellings of a small tree."""
+    model = TreeModel(labelled_pages())
+    page = Page("<div><p>One <b>two</b></p><nav>x</nav></div>")
+    n, up, stay = len(page.parents), model.other_to_main, model.main_to_main
+    totals = [[0.0, 0.0] for _ in range(n)]
+    for labels in itertools.product((0, 1), repeat=n):
+        weight = math.exp(model.top * labels[0] + sum(model.odds.get(f, 0.0) for k in range(n) if labels[k] for f in page.features[k]))
+        for k in range(1, n):
+            main = stay if labels[page.parents[k]] else up
+            weight *= main if labels[k] else 1 - main
+        for k in range(n):
+            totals[k][labels[k]] += weight
+    assert model.marginals(page) == pytest.approx([math.log(main / other) for other, main in totals])
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     from corpus_pipeline import run
     rnd = random.Random(8)

@@ -16,7 +16,8 @@ from tidewire.llm.textblocks import blocks
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_HIDDEN = set("script style noscript template title head".split())
+#: Elements whose text no reader sees as such, and controls of forms.
+_HIDDEN = set("script style noscript template title head textarea select datalist button".split())
 #: An opening tag that ends open elements of these kinds, up to the nearest of the containers.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = set("ul ol dl table div article section main aside nav header footer form body html".split())
@@ -40,8 +41,25 @@ class Page(HTMLParser):
         self.parents, self.features, self.marks = [-1], [["#page"]], [None]
         self.text: list[tuple[int, str]] = []
         self.stack = [("#page", 0)]
+        self.open: Counter[str] = Counter()
+        self.hidden = 0
         self.feed(_TITLE.sub(lambda title: "<" + title[0][1:].replace("<", "&lt;"), html))
         self.close()
+        self._tell_links()
+
+    def _tell_links(self) -> None:
+        """Note for each element whether links make up four fifths of its text."""
+        size, linked = [0] * len(self.parents), [0] * len(self.parents)
+        for node, text in self.text:
+            if node >= 0:
+                size[node] += len(text.strip())
+        for node in range(len(size) - 1, 0, -1):
+            if self.features[node][0] == "<a>":
+                linked[node] = size[node]
+            elif size[node] and 5 * linked[node] >= 4 * size[node]:
+                self.features[node].append("#links")
+            size[self.parents[node]] += size[node]
+            linked[self.parents[node]] += linked[node]
 
     def _node(self, features: list[str], mark: str | None = None) -> int:
         self.parents.append(self.stack[-1][1])
@@ -52,6 +70,9 @@ class Page(HTMLParser):
     def _end(self, at: int) -> None:
         if any(tag not in _INLINE for tag, _ in self.stack[at:]):
             self.text.append((-1, " "))
+        for tag, _ in self.stack[at:]:
+            self.open[tag] -= 1
+            self.hidden -= tag in _HIDDEN
         del self.stack[at:]
 
     def _leave_head(self, tag: str) -> None:
@@ -67,12 +88,12 @@ class Page(HTMLParser):
             self._end(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _IN_HEAD:
+        if tag not in _IN_HEAD and (self.open["head"] or self.open["title"]):
             self._leave_head(tag)
         if tag not in _INLINE:
             self.text.append((-1, " "))
             ends = _CLOSES.get(tag, {"p"})
-            for at in range(len(self.stack) - 1, 0, -1):
+            for at in range(len(self.stack) - 1, 0, -1) if any(self.open[end] for end in ends) else ():
                 if self.stack[at][0] in ends:
                     self._end(at)
                     break
@@ -83,9 +104,11 @@ class Page(HTMLParser):
         named = dict(attrs)
         words = re.findall(r"[a-z]+", " ".join(named.get(a) or "" for a in ("class", "id", "role")).lower())
         self.stack.append((tag, self._node([f"<{tag}>", *sorted(set(words))], named.get(_MARK))))
+        self.open[tag] += 1
+        self.hidden += tag in _HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.stack) - 1, 0, -1):
+        for at in range(len(self.stack) - 1, 0, -1) if self.open[tag] else ():
             if self.stack[at][0] == tag:
                 self._end(at)
                 break
@@ -93,7 +116,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip() and self.stack[-1][0] == "head":
             self._end(len(self.stack) - 1)
-        if data.strip() and not any(tag in _HIDDEN for tag, _ in self.stack):
+        if data.strip() and not self.hidden:
             size = "long" if len(data) > 60 else "short"
             self.text.append((self._node([f"#{size}"]), data))
         elif data:
@@ -111,14 +134,24 @@ _OTHER = ["nav", "header", "footer", "aside", "form", 'div class="ad"', 'div cla
           'div class="login search"', 'div role="navigation banner contentinfo complementary"']
 
 
+_SENTENCE = "The committee met on Tuesday and agreed, after a long debate, on a plan for the old harbour."
+
+
+def _name(element: str) -> str:
+    return element.partition(" ")[0]
+
+
+def _other_parts() -> list[str]:
+    rest = f"<h1>Site</h1><h2>Links</h2><h3>Part</h3><ul><li><a>Home</a></li><li><a>News</a></li></ul><p>{_SENTENCE}</p><p>Hello</p><span>Share</span> Read on"
+    return [f"<{e} {_MARK}='other'>{rest if k % 2 else _SENTENCE}</{_name(e)}>" for k, e in enumerate(_OTHER)]
+
+
 def labelled_pages() -> list[str]:
     """Invented pages in which ``data-part`` tells the main text from the rest,
     for an element and all below it."""
-    sentence = "The committee met on Tuesday and agreed, after a long debate, on a plan for the old harbour."
-    inner = f"<h1>The plan</h1><p>{sentence}</p><p>Short <b>one</b>.</p><h2>More</h2><ul><li>First</li><li>{sentence}</li></ul><p>{sentence} <a>Here</a>.</p><table><tr><td>1</td></tr></table><blockquote>{sentence}</blockquote>"
-    rest = f"<h1>Site</h1><h2>Links</h2><h3>Part</h3><ul><li><a>Home</a></li><li><a>News</a></li></ul><p>{sentence}</p><p>Hello</p><span>Share</span> Read on"
-    name = lambda element: element.partition(" ")[0]
-    other = [f"<{e} {_MARK}='other'>{rest if k % 2 else sentence}</{name(e)}>" for k, e in enumerate(_OTHER)]
+    sentence, name, other = _SENTENCE, _name, _other_parts()
+    inner = (f"<h1>The plan</h1><p>{sentence}</p><p>Short <b>one</b>.</p><h2>More</h2><ul><li>First</li><li>{sentence}</li></ul><p>{sentence} <a>Here</a>.</p>"
+             f"<p><a>{sentence}</a></p><ul><li><a>Source</a></li></ul><table><tr><td>1</td></tr></table><blockquote>{sentence}</blockquote>")
     pages = []
     for k, element in enumerate(_MAIN * 3):
         around = [other[(5 * k + j) % len(other)] for j in range(12)]
@@ -131,16 +164,33 @@ def labelled_pages() -> list[str]:
     return [*pages, *[f"<html><body>{other[k]}{loose}{other[-k]}</body></html>" for k in range(1, 7)], *[bare] * 25]
 
 
+#: Elements without a telling name in which a page's text may stand.
+_PLAIN = ["div", "div class='container'><div class='row'><div class='col-md-8'", "center", "table><tr><td", "font", "span", "div id='page' class='wrapper inner'", "section"]
+
+
+def labelled_loose_pages() -> list[str]:
+    """Invented pages without an element for the main text: all is main text but
+    what ``data-part`` calls other, such as bare lists of links."""
+    inner = (f"<h1>The plan</h1><p>{_SENTENCE}</p><p>Short <b>one</b>, see <a>here</a>, <a>there</a>, <a>there too</a> and <a>on this page</a>.</p><h2>More</h2><h3>Still more</h3>{_SENTENCE}<br>{_SENTENCE}"
+             f"<ul><li>First</li><li>{_SENTENCE}</li></ul><p><a>{_SENTENCE}</a></p><blockquote>{_SENTENCE}</blockquote>")
+    links = [f"<{e} {_MARK}='other'><a>Home</a> <a>News</a> <a>About us</a></{e}>" for e in ("div", "p", "td", "span", "center")]
+    links += [f"<{e} {_MARK}='other'><li><a>Home</a></li><li><a>News</a></li></{e}>" for e in ("ul", "ol", "div")]
+    other = _other_parts()
+    return [f"<html><body>{links[k % len(links)]}{other[k]}<{element}>{inner}</div>{other[-k]}{links[-k % len(links)]}</body></html>"
+            for k in range(len(other)) for element in (_PLAIN[k % len(_PLAIN)], "p")]
+
+
 class TreeModel:
     """Whether each node belongs to the main text, given its tag and names and
-    the nodes above and below it."""
+    the nodes above and below it.  ``prior`` is the chance that a page's text
+    is main text where nothing tells."""
 
-    def __init__(self, pages: list[str]):
+    def __init__(self, pages: list[str], prior: float = 0.1):
         nodes, features, steps = Counter(), Counter(), Counter()
         for page in map(Page, pages):
             labels: list[int] = []
             for parent, mark, own in zip(page.parents, page.marks, page.features):
-                labels.append(int(mark == "main") if mark else labels[parent] if parent >= 0 else 0)
+                labels.append(int(mark == "main") if mark else labels[parent] if parent >= 0 else round(prior))
                 nodes[labels[-1]] += 1
                 features.update((labels[-1], f) for f in own)
                 if parent >= 0:
@@ -149,7 +199,7 @@ class TreeModel:
         self.odds = {f: math.log(share(1, f) / share(0, f)) for _, f in features}
         chance = [(steps[above, 1] + 0.5) / (steps[above, 0] + steps[above, 1] + 1) for above in (0, 1)]
         self.other_to_main, self.main_to_main = chance
-        self.top = math.log(0.1 / 0.9)
+        self.top = math.log(prior / (1 - prior))
 
     def marginals(self, page: Page) -> list[float]:
         """The log-odds of main text for every node, by passing messages from the
@@ -167,29 +217,45 @@ class TreeModel:
             belief[node] += math.log((above * a + b) / (above * (1 - a) + 1 - b))
         return belief
 
-    def main_text(self, html: str) -> str:
+
+class MainText:
+    """Finds a page's main text with a model of pages that have an element for
+    it and, where that finds none, a model of pages that have not."""
+
+    def __init__(self, pages: list[str], loose_pages: list[str]):
+        self.models = TreeModel(pages), TreeModel(loose_pages, prior=0.9)
+
+    def __call__(self, html: str) -> str:
         """The text of all nodes that more likely than not are main text; a page
         without elements is all text."""
         page = Page(html)
-        plain = all(own[0].startswith("#") for own in page.features)
-        belief = [1.0] * len(page.features) if plain else self.marginals(page)
-        return " ".join("".join(text for node, text in page.text if node < 0 or belief[node] > 0).split())
+        if all(own[0].startswith("#") for own in page.features):
+            return " ".join("".join(text for _, text in page.text).split())
+        for model in self.models:
+            belief = model.marginals(page)
+            found = " ".join("".join(text for node, text in page.text if node < 0 or belief[node] > 0).split())
+            if found:
+                break
+        return found
 
 
-def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text", labelled: list[str] | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text", labelled: list[str] | None = None,
+                      labelled_loose: list[str] | None = None) -> DataFrame:
     """Add the main text of every whole page.
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by one space in page order.  Null, empty and
-    broken pages give what text they have, or an empty one.  The model learns
-    from ``labelled`` pages, by default the library's own.  A column named like
-    the text is replaced.
+    broken pages give what text they have, or an empty one.  The models
+    learn from ``labelled`` pages and, for pages without an element that holds
+    the main text, from ``labelled_loose`` ones; by default from the library's
+    own.  A column named like the text is replaced.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(TreeModel(labelled_pages() if labelled is None else labelled))
+    shared = pages.sparkSession.sparkContext.broadcast(MainText(
+        labelled_pages() if labelled is None else labelled, labelled_loose_pages() if labelled_loose is None else labelled_loose))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, html_column):
-            texts = [shared.value.main_text(html or "") for html in block.column(html_column).to_pylist()]
+            texts = [shared.value(html or "") for html in block.column(html_column).to_pylist()]
             yield block.append_column(text_column, pa.array(texts, pa.string()))
 
     pages = pages.drop(text_column)
