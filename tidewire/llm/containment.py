@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.shingles import shingle_hashes, shingle_sets, word_hashes
+from tidewire.llm.shingles import WIDTH, shingle_hashes, shingle_sets, word_hashes
 from tidewire.llm.textblocks import blocks, utf8
 
 PERCENT = 75
+#: Fewer words than this are too common a phrase to tell an item by.
+LEAST_WORDS = 3
 #: Bytes of benchmark text that one pass over the documents carries.
 PASS_BYTES = 8 << 20
 _SIEVE_BITS = 22
@@ -25,11 +27,19 @@ class ItemIndex:
     Items fall into size classes by powers of two.  An item of a class whose
     largest size is ``n`` is posted under its ``n * (1 - 0.75) + 1`` smallest
     hashes: a document that holds three quarters of its shingles holds at least
-    one of those.
+    one of those.  An item of three or four words is one shingle of that width,
+    looked for among the documents' windows of as many words.
     """
 
     def __init__(self, texts: pa.Array):
-        values, starts = shingle_sets(*utf8(texts))
+        data, offsets = utf8(texts)
+        values, starts = shingle_sets(data, offsets, unspaced=True)
+        sizes = np.diff(word_hashes(data, offsets, unspaced=True)[1])
+        self.short = {}
+        for width in range(LEAST_WORDS, WIDTH):
+            if len(items := np.flatnonzero(sizes == width)):
+                items = items[np.argsort(values[starts[items]], kind="stable")]
+                self.short[width] = values[starts[items]], items
         self.sets = [values[a:b] for a, b in zip(starts[:-1], starts[1:])]
         posted = []
         for k, own in enumerate(self.sets):
@@ -44,7 +54,17 @@ class ItemIndex:
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(document, item, shingles found)`` for every contained item."""
-        values, starts = shingle_hashes(*word_hashes(data, offsets))
+        words = word_hashes(data, offsets, unspaced=True)
+        whole = np.diff(words[1])
+        for width, (hashes, items) in self.short.items():
+            values, starts = shingle_hashes(*words, width)
+            low, high = np.searchsorted(hashes, values), np.searchsorted(hashes, values, side="right")
+            hits = np.flatnonzero(high > low)
+            owners = np.searchsorted(starts, hits, side="right") - 1
+            longer = whole[owners] >= WIDTH
+            for document, first, last in sorted({*zip(owners[longer].tolist(), low[hits[longer]].tolist(), high[hits[longer]].tolist())}):
+                yield from ((document, int(item), 1) for item in items[first:last])
+        values, starts = shingle_hashes(*words)
         maybe = np.flatnonzero(self.sieve[values >> np.uint64(64 - _SIEVE_BITS)])
         low = np.searchsorted(self.hashes, values[maybe])
         high = np.searchsorted(self.hashes, values[maybe], side="right")
@@ -70,9 +90,11 @@ def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     about ``PASS_BYTES``, each searched in one pass over the documents, so the
     work on the documents needs no shuffle and no task holds more than a block.
 
-    Null and blank texts hold nothing and are held by nothing.  An item of fewer
-    than five words is found only where it is a document's whole text.  Equal
-    items are all reported.
+    Null and blank texts hold nothing and are held by nothing.  An item of three
+    or four words is found wherever these words stand together; one of fewer
+    only where it is a document's whole text.  In scripts written without
+    spaces, such as Chinese, each character counts as a word.  Equal items are
+    all reported.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))

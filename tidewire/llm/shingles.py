@@ -49,10 +49,20 @@ def powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = powers(_BASE, _SEGMENT + 1), powers(_INVERSE, _SEGMENT + 1)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts written without spaces begin: kana and Han
+    (U+3000 to U+9FFF) and Thai, Lao (U+0E00 to U+0EFF)."""
+    thai = np.zeros(len(data), bool)
+    thai[:-1] = (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    return np.flatnonzero(thai | (data >= 0xE3) & (data <= 0xE9))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE,
+               unspaced: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each document's first
     word (one more entry than documents).  ``between`` marks the bytes that
-    separate words."""
+    separate words.  With ``unspaced``, each character of a script written
+    without spaces is a word."""
     inside = ~between[data]
     opens = np.zeros(len(data) + 1, bool)
     opens[:-1] = inside
@@ -60,6 +70,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPAC
     closes[1:] = inside
     cuts = np.zeros(len(data) + 1, bool)
     cuts[offsets] = True
+    if unspaced:
+        alone = _unspaced(data)
+        cuts[alone] = cuts[alone + 3] = True
     begin = opens & (~closes | cuts)
     end = closes & (~opens | cuts)
     starts = np.flatnonzero(begin)
@@ -67,10 +80,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPAC
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE,
-                longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+                longest: int | None = None, unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word, and the index of each document's first word.
     With ``longest``, words count as equal if that many first bytes are."""
-    starts, ends, first = word_spans(data, offsets, between)
+    starts, ends, first = word_spans(data, offsets, between, unspaced)
     if longest:
         ends = np.minimum(ends, starts + longest)
     hashes = np.empty(len(starts), _U)
@@ -106,10 +119,10 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int = WIDTH) ->
     return mix(total), starts
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH, unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Each document's distinct shingle hashes in ascending order, and the
     index of each document's first one (one more entry than documents)."""
-    values, starts = shingle_hashes(*word_hashes(data, offsets), width)
+    values, starts = shingle_hashes(*word_hashes(data, offsets, unspaced=unspaced), width)
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
         values[a:b].sort()
     new = np.ones(len(values), bool)
