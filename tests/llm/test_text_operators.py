@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tidewire.llm import bpe
 from tidewire.llm.components import components
@@ -104,12 +105,30 @@ def test_contained_items_match_brute_force(spark):
         texts.append(" ".join([*(f"o{rnd.random()}" for _ in range(rnd.randint(0, 400))), *cut, "end"]))
     sets, wanted = [shingle_set(t) for t in texts], [shingle_set(t) for t in items]
     expected = {(d, i) for d, s in enumerate(sets) for i, w in enumerate(wanted) if w and 100 * len(s & w) >= 75 * len(w)}
+    expected |= {(d, 0) for d, text in enumerate(texts) if f" {items[0]} " in f" {text} "}
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     found = contained_items(table(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) > 20
     assert contained_items(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found_inside_documents(spark):
+    filler = " ".join(f"w{k}" for k in range(300))
+    items = ["Who wrote Hamlet?", "name the red planet", "the end", "水の化学式は何ですか", "日本の首都", "ดาวอังคาร", "Who wrote Hamlet?"]
+    texts = [f"{filler} who wrote hamlet? {filler} who wrote hamlet?", f"{filler} name the red\nplanet {filler}", f"{filler} the end", "The End",
+             f"問題。水の化学式は何ですか？答えは{filler}", f"これは日本の首都です {filler}", f"ชื่อดาวอังคารคือ {filler}", "who wrote hamlet?", f"{filler} wrote hamlet? who", "水の話だけです。何もありません"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = sorted((r.doc_id, r.item_id) for r in contained_items(table(spark, texts), benchmark).collect())
+    assert found == [(0, 0), (0, 6), (1, 1), (3, 2), (4, 3), (5, 4), (6, 5), (7, 0), (7, 6)]
+
+
+def test_documents_of_very_many_repeated_lines(spark):
+    lines = "\n".join(f"a line that three documents share {k}" if k % 3 else "own" for k in range(300_000))
+    docs = spark.range(4).select(F.col("id").alias("doc_id"), F.lit(lines).alias("text"))
+    got = {r.doc_id: (r.n_dropped, r.size) for r in drop_repeated_lines(docs).select("doc_id", "n_dropped", F.char_length("text").alias("size")).collect()}
+    assert got == dict.fromkeys(range(3), (200_000, 4 * 100_000 - 1)) | {3: (0, len(lines))}
+
+
 def test_token_ids_match_the_reference_encoder_and_decode_again(spark):
     ranks = bpe.read_ranks(bpe.default_vocabulary())
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
