@@ -36,21 +36,21 @@ _BETWEEN[[0x20, 0x09]] = True
 _PLACE = mix(np.arange(1, LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, first word, number of words)`` of every run of one to ``LONGEST``
-    words within a piece.  ``seeds`` tell the documents' languages apart."""
+def phrases(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(hash, first word)`` of every run of one word within a piece, then of two
+    words, up to ``LONGEST``.  ``seeds`` tell the documents' languages apart."""
     hashes, first = word_hashes(data, offsets, _BETWEEN)
     starts, _, _ = word_spans(data, offsets, _BETWEEN)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     # Words of one piece share their document and the number of breaks before them.
-    piece = np.cumsum(_BREAK[data], dtype=np.int64)[starts] + owner if len(starts) else starts
-    found, total = [], seeds[owner]
+    piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts) + owner
+    del starts
+    total = seeds[owner]
     for size in range(1, min(LONGEST, len(hashes)) + 1):
         last = hashes[size - 1:]
         total = total[:len(last)] + last * _PLACE[size - 1]
         at = np.flatnonzero((piece[size - 1:] == piece[:len(last)]) & (owner[size - 1:] == owner[:len(last)]))
-        found.append((mix(total[at] + np.uint64(size)), at.astype(np.int32), np.full(len(at), size, np.int8)))
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.uint64), starts, starts)
+        yield mix(total[at] + np.uint64(size)), at.astype(np.int32)
 
 
 def _pack(hashes: np.ndarray) -> bytes:
@@ -80,8 +80,12 @@ def _local_phrases(total_bytes: int, part_bits: int):
         for block in blocks(batches, limit=SHARD_BYTES):
             data, offsets = utf8(block.column("text"))
             below = max(math.ceil(SUPPORT * len(data) / max(total_bytes, 1)), 1) - 1
-            hashes, counts = np.unique(phrases(data, offsets, _seeds(block.column("lang").to_pylist()))[0], return_counts=True)
-            hashes, counts = hashes[counts > below], np.minimum(counts[counts > below] - below, SUPPORT).astype(np.uint8)
+            every = np.concatenate([np.zeros(0, np.uint64), *(own for own, _ in phrases(data, offsets, _seeds(block.column("lang").to_pylist())))])
+            every.sort()
+            first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
+            counts = np.diff(first, append=len(every))
+            hashes, counts = every[first[counts > below]], np.minimum(counts[counts > below] - below, SUPPORT).astype(np.uint8)
+            del every, first
             part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64)
             cuts = np.searchsorted(part, np.arange((1 << part_bits) + 1)).tolist()
             within = (hashes >> np.uint64(32 - part_bits)).astype(np.uint32)
@@ -121,11 +125,13 @@ def _exact_counts(shared):
         for block in blocks(batches, limit=SHARD_BYTES):
             data, offsets = utf8(block.column("text"))
             languages = block.column("lang").to_pylist()
-            hashes, word, size = phrases(data, offsets, _seeds(languages))
-            place = hashes >> np.uint64(64 - FILTER_BITS)
-            hit = (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            _, chosen, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
-            word, size = word[hit][chosen], size[hit][chosen]
+            passed = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64))]
+            for size, (hashes, word) in enumerate(phrases(data, offsets, _seeds(languages)), 1):
+                place = hashes >> np.uint64(64 - FILTER_BITS)
+                hit = (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                _, chosen, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
+                passed.append((word[hit][chosen], np.full(len(chosen), size, np.int32), counts))
+            word, size, counts = (np.concatenate(column) for column in zip(*passed))
             starts, ends, first = word_spans(data, offsets, _BETWEEN)
             owner = (np.searchsorted(first, word, side="right") - 1).tolist()
             text = data.tobytes().lower()  # of bytes, so A-Z only
