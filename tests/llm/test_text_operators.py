@@ -57,8 +57,31 @@ def near_copies():
     return texts
 
 
-def test_near_duplicates_match_brute_force(spark):
-    texts = ODD + near_copies()
+def strays():
+    """Made-up texts that all derive from one: many are too far from it to be
+    linked with it, and some of those are near each other."""
+    rnd = random.Random(4)
+    original = [f"s{k}" for k in range(100)]
+    texts = [" ".join(original)]
+
+    def changed(text, times):
+        text = list(text)
+        for _ in range(times):
+            k = rnd.randrange(len(text))
+            text[k:k + 1] = rnd.choice([[], [f"v{rnd.randrange(6)}"], [f"v{rnd.randrange(6)}", text[k]]])
+        return text
+
+    for _ in range(120):
+        texts.append(" ".join(changed(original, rnd.randint(0, 9))))
+    for _ in range(12):
+        far = changed(original, rnd.randint(4, 9))
+        texts += [" ".join(changed(far, rnd.randint(0, 4))) for _ in range(4)]
+    return texts
+
+
+@pytest.mark.parametrize("copies", [near_copies, strays])
+def test_near_duplicates_match_brute_force(spark, copies):
+    texts = ODD + copies()
     sets = [shingle_set(t) for t in texts]
     group = list(range(len(texts)))
     for b in range(len(texts)):

@@ -96,12 +96,66 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both * (100 + PERCENT) >= PERCENT * (F.size("a_set") + F.size("b_set"))).select("a", "b")
 
 
-def _shared_with_others(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(id, n_shared)``: how many of a document's shingles some document of
-    another group has.  No link to another group can rest on more."""
-    own = placed.select("id", "component").distinct().join(sets, "id").select("id", "component", F.explode("shingles").alias("shingle"))
-    across = own.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    return own.join(across, "shingle").groupBy("id").agg(F.count("*").alias("n_shared"))
+def _across_heads(placed: DataFrame, signed: DataFrame) -> DataFrame:
+    """Candidate pairs of documents in ``placed`` that have different heads.
+
+    Most documents of a long list have one head.  Only the others are paired with
+    the whole list, so its length isn't squared.
+    """
+    main = placed.groupBy("token", "head").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).groupBy("token").agg(
+        F.max_by("head", F.struct("n", "head")).alias("main"), F.count("*").alias("heads"),
+        F.min("low").alias("low"), F.max("high").alias("high")).filter("heads > 1 AND low < high").select("token", "main")
+    mixed = placed.join(main, "token").withColumn("aside", F.col("head") != F.col("main"))
+    lists = mixed.groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    mixed = materialize(mixed.join(lists, "id").join(signed.select("id", "signature"), "id"))
+    left, right = (mixed.select("token", F.col("id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in (
+        "head", "component", "aside", "n_shingles", "tokens", "signature")]) for x in "ab")
+    # Two documents meet in several lists; the first of these gives the pair.
+    return left.filter("a_aside").join(right, "token").filter(
+        (F.col("a_component") != F.col("b_component")) & (F.col("a_head") != F.col("b_head"))
+        & (~F.col("b_aside") | (F.col("a") < F.col("b")))
+        & (100 * F.least("a_n_shingles", "b_n_shingles") >= PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
+        & (F.array_min(F.array_intersect("a_tokens", "b_tokens")) == F.col("token"))
+        & (F.size(F.array_intersect("a_signature", "b_signature")) >= MATCHES)).select("a", "b")
+
+
+def _below_one_head(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Candidate pairs of ``members(id, head, component, apart)`` that have one
+    head, where at least one of the two is ``apart``: not in the head's group.
+
+    Documents are described by the shingles in which they differ from the head.
+    Sets of ``a`` and ``b`` shingles with ``x`` and ``y`` differences, ``o`` of them
+    in common, differ from each other in ``x + y - 2 * o`` shingles; linked ones in
+    a share ``q`` of ``a + b`` at most.  A document apart differs from the head by
+    more than that, so a link needs ``least`` differences in common, and then the
+    two share one of their rarest.  What all texts have from the head is never
+    looked up.
+    """
+    own = members.join(members.filter("apart").select("head").distinct(), "head").join(sets, "id").join(
+        sets.select(F.col("id").alias("head"), F.col("shingles").alias("head_set")), "head")
+    told = materialize(own.select(
+        "head", "id", "component", "apart", F.size("shingles").alias("size"), F.size("head_set").alias("head_size"),
+        F.concat(F.array_except("shingles", "head_set"), F.array_except("head_set", "shingles")).alias("differences")))
+    single = told.select("head", "id", "apart", F.explode("differences").alias("shingle"))
+    shared = single.groupBy("head", "shingle").agg(F.count("*").alias("holders"), F.max("apart").alias("any_apart")).filter(
+        "holders > 1 AND any_apart").drop("any_apart")
+    ranked = single.join(shared, ["head", "shingle"]).groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    q = f"{100 - PERCENT} / {100 + PERCENT}"
+    ranked = told.join(ranked, "id").withColumn("n", F.size("differences")).select(
+        "head", "id", "component", "apart", "size", "n", "shared",
+        # Of a document apart and any other: 2 * o >= x + y - q * (a + b), where y >= o and b <= head_size + y.
+        F.expr(f"IF(apart, size(shared) + 1 - ceil(round((n - {q} * (size + head_size)) / (1 + {q}), 6)), 0)").alias("ahead"),
+        # Of any document and one apart, whose x is above q * (a + head_size).
+        F.expr(f"size(shared) - floor(round((n + {q} * (head_size - size)) / 2, 6))").alias("behind"))
+    posted = materialize(ranked.select("head", "id", "component", "apart", "size", "n", F.size("shared").alias("n_shared"), "ahead", "behind", F.posexplode(
+        F.expr("slice(shared, 1, greatest(ahead, behind, 0))")).alias("place", "t")).withColumn("shingle", F.col("t.shingle")).drop("t"))
+    left, right = (posted.filter(f"place < {reach}").select("head", "shingle", F.col("id").alias(x), *[
+        F.col(c).alias(f"{x}_{c}") for c in ("component", "apart", "size", "n", "n_shared")]) for x, reach in (("a", "ahead"), ("b", "behind")))
+    return left.join(right, ["head", "shingle"]).filter(
+        (F.col("a_component") != F.col("b_component")) & (~F.col("b_apart") | (F.col("a") < F.col("b")))
+        & F.expr(f"2 * least(a_n_shared, b_n_shared) + 0.001 >= a_n + b_n - {q} * (a_size + b_size)")).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -115,8 +169,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     * Classes are posted under their rarest MinHash coordinate values.  Each is
       compared with the head of a posting list that it meets most often, for a
       few rounds, which joins nearly all of a group without pairing its members.
-      Then all lists that still hold several groups yield the pairs between them,
-      but for those that have too few shingles which any other group has.
+    * Of what is still apart, documents with different first heads are paired
+      where they meet in a list, and those with one head where they share rare
+      differences from it.
     * Candidate pairs are confirmed on their full sets.
 
     A null, empty or blank text has no shingle and is linked with nothing.  A
@@ -132,33 +187,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     postings = materialize(_postings(signed))
 
     sets = materialize(docs.join(postings.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
-    grouped = links = None
-    for turn in range(ROUNDS):
+    heads = materialize(_nearest_heads(_placed(postings, None), 0))
+    links = materialize(_alike(heads, sets))
+    grouped = components(links)
+    for turn in range(1, ROUNDS):
         found = materialize(_alike(_nearest_heads(_placed(postings, grouped), turn), sets))
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         grouped = components(links)
 
-    placed = _placed(postings, grouped)
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low < high").select("token")
-    placed = materialize(placed.join(mixed, "token"))
-    shared = _shared_with_others(placed, sets)
-    fit = placed.join(shared, "id").filter(100 * F.col("n_shared") >= PERCENT * F.col("n_shingles"))
-    posted = fit.groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    placed = materialize(fit.join(posted, "id").join(signed.select("id", "signature"), "id"))
-    left, right = (placed.select("token", F.col("id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in (
-        "component", "n_shingles", "n_shared", "tokens", "signature")]) for x in "ab")
-    # Two documents meet in several lists; the first of these gives the pair.
-    colliding = left.join(right, "token").filter(
-        (F.col("a_component") < F.col("b_component"))
-        & (100 * F.least("a_n_shingles", "b_n_shingles") >= PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
-        & ((100 + PERCENT) * F.least("a_n_shared", "b_n_shared") >= PERCENT * (F.col("a_n_shingles") + F.col("b_n_shingles")))
-        & (F.array_min(F.array_intersect("a_tokens", "b_tokens")) == F.col("token"))
-        & (F.size(F.array_intersect("a_signature", "b_signature")) >= MATCHES)).select("a", "b")
-    found = _alike(colliding, sets)
-    grouped = components(found if links is None else links.union(found))
+    placed = _placed(postings, grouped).join(heads.select(F.col("b").alias("id"), F.col("a").alias("head")), "id", "left").withColumn(
+        "head", F.coalesce("head", "id"))
+    group_of = grouped.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
+    members = placed.filter("head != id").select("id", "head", "component").distinct().join(group_of, "head", "left").select(
+        "id", "head", "component", (F.col("component") != F.coalesce("head_component", "head")).alias("apart"))
+    pairs = _across_heads(placed, signed).union(_below_one_head(members, sets))
+    grouped = components(links.union(_alike(pairs, sets)))
 
     members = classes.join(grouped.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component"))
