@@ -20,7 +20,7 @@ COORDINATES = 40
 #: than 16 about once in a million.
 MATCHES = 16
 #: Comparisons of every document with one head each, before groups are paired.
-ROUNDS = 4
+ROUNDS = 2
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +187,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     postings = materialize(_postings(signed))
 
     sets = materialize(docs.join(postings.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
-    heads = materialize(_nearest_heads(_placed(postings, None), 0))
-    links = materialize(_alike(heads, sets))
+    nearest = materialize(_nearest_heads(_placed(postings, None), 0))
+    # A head is heavier than what it heads, so this leads upwards; most of a group then has one head.
+    above = nearest.select(F.col("b").alias("a"), F.col("a").alias("above"))
+    heads = materialize(nearest.join(above, "a", "left").select(F.coalesce("above", "a").alias("a"), "b"))
+    links = materialize(_alike(nearest.union(heads).distinct(), sets))
     grouped = components(links)
     for turn in range(1, ROUNDS):
         found = materialize(_alike(_nearest_heads(_placed(postings, grouped), turn), sets))
