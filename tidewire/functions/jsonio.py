@@ -79,7 +79,9 @@ def route(stype: Column) -> Column:
     return F.when(stype.isin(*ROUTES), stype).otherwise(F.lit("unknown"))
 
 
-_STRING = r'"(?:[^"\\\\]|\\\\.)*"'
+# A JSON string whose escapes are hidden: a plain run of characters, which Java's
+# regular expressions match in constant stack, however long the string is.
+_STRING = '"[^"]*"'
 
 
 def canonical_json(text: str) -> Column:
@@ -89,6 +91,9 @@ def canonical_json(text: str) -> Column:
     settles escapes and white space; what is left are numbers, such as ``10``, ``10.0``
     and ``1e1``.  Whole numbers become plain digits, others ``<digits>e<exponent>``.
     """
+    # JSON text holds no control characters, so two of them can stand for escaped
+    # backslashes and quotes while strings are looked for.
+    plain = rf"""replace(replace({text}, '\\\\', char(1)), '\\"', char(2))"""
     # Tokens: strings, numbers, and all between them.  A number's digits are taken
     # without its point, and zeros at either end move into the exponent.
     number = """aggregate(array(x), CAST(NULL AS string), (_, n) -> aggregate(array(named_struct(
@@ -100,7 +105,8 @@ def canonical_json(text: str) -> Column:
                          CASE WHEN v.exponent + length(v.digits) - length(rtrim('0', v.digits)) BETWEEN 0 AND 400
                               THEN repeat('0', v.exponent + length(v.digits) - length(rtrim('0', v.digits)))
                               ELSE concat('e', v.exponent + length(v.digits) - length(rtrim('0', v.digits))) END) END))"""
-    tokens = f"regexp_extract_all({text}, '{_STRING}|-?[0-9][0-9.eE+-]*|[^\"0-9-]+', 0)"
-    spelled = f"array_join(transform({tokens}, x -> CASE WHEN x RLIKE '^-?[0-9]' THEN {number} ELSE x END), '')"
+    tokens = f"regexp_extract_all({plain}, '{_STRING}|-?[0-9][0-9.eE+-]*|[^\"0-9-]+', 0)"
+    joined = f"array_join(transform({tokens}, x -> CASE WHEN x RLIKE '^-?[0-9]' THEN {number} ELSE x END), '')"
+    spelled = rf"""replace(replace({joined}, char(2), '\\"'), char(1), '\\\\')"""
     # Texts without a point or exponent outside strings are spelled so already.
-    return F.expr(f"CASE WHEN regexp_replace({text}, '{_STRING}', '') RLIKE '[0-9][.eE]|-0' THEN {spelled} ELSE {text} END")
+    return F.expr(f"CASE WHEN regexp_replace({plain}, '{_STRING}', '') RLIKE '[0-9][.eE]|-0' THEN {spelled} ELSE {text} END")
