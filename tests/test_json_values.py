@@ -22,3 +22,12 @@ def test_equal_values_have_one_spelling(spark):
         spelled.setdefault(r.k, set()).add(r.c)
     assert all(len(s) == 1 for s in spelled.values())
     assert len(set.union(*spelled.values())) == len(EQUAL)
+
+
+def test_long_strings_are_spelled_in_bounded_stack(spark):
+    """A payload's string may be as long as a whole document, with an escape at every step."""
+    long = "a\\\"\n" * 20_000  # made up for this test
+    table = spark.createDataFrame([(json.dumps({"n": n, "x": long}).replace("10", t),) for n, t in ((10, "10"), (10, "1e1"))], "t string")
+    spelled = table.select(F.to_json(F.parse_json("t")).alias("payload")).select(canonical_json("payload")).collect()
+    assert spelled[0] == spelled[1]
+    assert json.loads(spelled[0][0]) == {"n": 10, "x": long}
