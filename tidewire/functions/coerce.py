@@ -16,9 +16,8 @@ numeric strings, exactly; booleans take true/false, 0/1 and the words in
 ``TRUE_WORDS``/``FALSE_WORDS`` in any case.  Numbers are never rounded: a value
 is accepted only if its decimal text is exact at the column's scale.
 
-The checks are added to a DataFrame in a few narrow projections, each step
-naming its intermediate columns, so every sub-result is computed once per row
-and the generated code of each step stays small.
+Sound payloads in the feed's usual form are recognised as a whole and read in one
+step.  Only the others go through the checks field by field.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.sqltext import SqlChain, ascii_lower_sql, ident, in_list, lit, upper_sql
+from tidewire.functions.sqltext import ROW, RareSteps, SqlChain, ascii_lower_sql, ident, in_list, lit, named_struct, upper_sql
 from tidewire.functions.contracts import (
     FALSE_WORDS,
     MAX_TIME_MS,
@@ -93,85 +92,76 @@ def _places_sql(int_part: str, frac: str, exp_text: str) -> str:
             f"ELSE greatest(CAST(length({frac}) AS bigint) - {exp} - {trailing}, CAST(0 AS bigint)) END")
 
 
-def _general_checks(chain: SqlChain, payload: str, fields, prefix: str, active: str) -> SqlChain:
-    """Add ``<prefix><column>__sval`` (typed value, null on error) and
-    ``<prefix><column>__scode`` (error code or null) for every field, for any payload form.
+def _general_checks(payload: str, fields, needed: str) -> str:
+    """SQL: ``struct<value, errors>`` for a payload of any form: the typed fields (each
+    null on error) and the ordered ``column:code`` entries of those that failed.
+    Null where ``needed`` does not hold; such rows cost nothing.
 
-    ``active`` is a SQL condition; fields are only evaluated where it holds.
     The JSON kind of a value is read from the first character of its JSON
     text: a quote for strings, t/f for booleans, n for null, a digit or minus
-    for numbers.  Every step is one ``selectExpr`` (SQL text), each naming its
-    intermediate columns, so sub-results are computed once per row and the
-    plan is built with a handful of calls whatever the number of fields.
+    for numbers.  Every step names its sub-results, so each is computed once.
     """
-    n = {f.column: f"{prefix}{f.column}" for f in fields}
-
-    def step(ch: SqlChain, exprs: list[str], drop: tuple[str, ...] = ()) -> SqlChain:
-        pairs = [tuple(reversed(e.rsplit(" AS ", 1))) for e in exprs]
-        gone = tuple(c for c in ch.columns if c.startswith(prefix) and any(c.endswith(sfx) for sfx in drop))
-        return ch.select(pairs, drop=gone)
+    n = {f.column: f"{ROW}.{f.column}" for f in fields}
 
     # 1. one struct cast per group of keys, then the raw variant of each field
     groups = key_groups(fields)
-    where = {k: f"{prefix}_keys{i}" for i, g in enumerate(groups) for k in g}
-    chain = step(chain, [
-        f"CASE WHEN {active} THEN try_variant_get({payload}, '$', "
-        f"{lit('struct<' + ','.join(ident(k) + ':variant' for k in g) + '>')}) END AS {prefix}_keys{i}"
+    where = {k: f"{ROW}.keys{i}" for i, g in enumerate(groups) for k in g}
+    steps = RareSteps(needed, {
+        f"keys{i}": f"try_variant_get({payload}, '$', {lit('struct<' + ','.join(ident(k) + ':variant' for k in g) + '>')})"
         for i, g in enumerate(groups)
-    ])
-    chain = step(chain, [
-        f"coalesce({where[f.wire]}.{ident(f.wire)}, {where[f.column]}.{ident(f.column)}) AS {n[f.column]}__v"
+    })
+    steps.step({
+        f"{f.column}__v": f"coalesce({where[f.wire]}.{ident(f.wire)}, {where[f.column]}.{ident(f.column)})"
         for f in fields
-    ])
-    chain = chain.drop(*[f"{prefix}_keys{i}" for i in range(len(groups))])
+    }, keep=())
 
     # 2. JSON text, then kind (null when absent) and text when a string or a number
     #    (a number beyond the double range is read as infinite; its text is made a number again)
-    chain = step(chain, [
-        f"CASE WHEN schema_of_variant({v}) = 'DOUBLE' AND to_json({v}) LIKE '\"%' THEN if(to_json({v}) LIKE '\"-%', '-1e400', '1e400') "
-        f"ELSE to_json({v}) END AS {n[f.column]}__j" for f in fields for v in [f"{n[f.column]}__v"]])
-    exprs = []
+    steps.step({
+        f"{f.column}__j": f"CASE WHEN schema_of_variant({v}) = 'DOUBLE' AND to_json({v}) LIKE '\"%' "
+                          f"THEN if(to_json({v}) LIKE '\"-%', '-1e400', '1e400') ELSE to_json({v}) END"
+        for f in fields for v in [f"{n[f.column]}__v"]})
+    exprs = {}
     for f in fields:
         c = n[f.column]
         kind = f"substr({c}__j, 1, 1)"
-        exprs.append(f"{kind} AS {c}__k")
-        exprs.append(f"CASE WHEN {kind} = '\"' THEN try_variant_get({c}__v, '$', 'string') "
-                     f"WHEN {kind} IN {_DIGIT_START} THEN {c}__j END AS {c}__t")
-    chain = step(chain, exprs, drop=("__v", "__j")).fence()
+        exprs[f"{f.column}__k"] = kind
+        exprs[f"{f.column}__t"] = (f"CASE WHEN {kind} = '\"' THEN try_variant_get({c}__v, '$', 'string') "
+                                   f"WHEN {kind} IN {_DIGIT_START} THEN {c}__j END")
+    steps.step(exprs, keep=())
 
     # 3. numeric text: plain decimals that surely fit take a fast path; any
     #    other number is split into digits, fraction and exponent to count
     #    its decimal places exactly
     numeric = [f for f in fields if f.kind != "string"]
-    exprs = []
+    exprs = {}
     for f in numeric:
         c = n[f.column]
         if f.kind == "long":
             needs = f"{c}__k IN {_DIGIT_START} AND NOT {c}__t RLIKE {lit(INTEGER)}"
-            exprs.append(f"false AS {c}__fast")
+            exprs[f"{f.column}__fast"] = "false"
         elif f.kind == "decimal":
             fast = lit(_fast_decimal(f.limit))
             needs = f"{c}__t IS NOT NULL AND NOT coalesce({c}__t RLIKE {fast}, false)"
-            exprs.append(f"coalesce({c}__t RLIKE {fast}, false) AS {c}__fast")
+            exprs[f"{f.column}__fast"] = f"coalesce({c}__t RLIKE {fast}, false)"
         else:
             needs = f"{c}__t IS NOT NULL"
-            exprs.append(f"false AS {c}__fast")
-        exprs.append(f"CASE WHEN {needs} THEN {c}__t RLIKE {lit(NUMBER)} END AS {c}__num")
-    chain = step(chain, exprs)
-    exprs = []
+            exprs[f"{f.column}__fast"] = "false"
+        exprs[f"{f.column}__num"] = f"CASE WHEN {needs} THEN {c}__t RLIKE {lit(NUMBER)} END"
+    steps.step(exprs)
+    exprs = {}
     for f in numeric:
         c = n[f.column]
         mantissa = f"translate(split_part(translate({c}__t, 'E', 'e'), 'e', 1), '+-', '')"
-        exprs.append(f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 1) END AS {c}__int")
-        exprs.append(f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 2) END AS {c}__frac")
-        exprs.append(f"CASE WHEN {c}__num THEN split_part(translate({c}__t, 'E', 'e'), 'e', 2) END AS {c}__exp")
-    chain = step(chain, exprs)
-    chain = step(chain, [f"CASE WHEN {n[f.column]}__num THEN "
-                   f"{_places_sql(f'{n[f.column]}__int', f'{n[f.column]}__frac', f'{n[f.column]}__exp')} END "
-                   f"AS {n[f.column]}__pl" for f in numeric], drop=("__int", "__frac", "__exp"))
+        exprs[f"{f.column}__int"] = f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 1) END"
+        exprs[f"{f.column}__frac"] = f"CASE WHEN {c}__num THEN split_part({mantissa}, '.', 2) END"
+        exprs[f"{f.column}__exp"] = f"CASE WHEN {c}__num THEN split_part(translate({c}__t, 'E', 'e'), 'e', 2) END"
+    steps.step(exprs)
+    steps.step({f"{f.column}__pl": f"CASE WHEN {c}__num THEN {_places_sql(f'{c}__int', f'{c}__frac', f'{c}__exp')} END"
+                for f in numeric for c in [n[f.column]]})
 
     # 4. accepted form, range check and candidate value
-    exprs = []
+    exprs = {}
     for f in fields:
         c = n[f.column]
         k, t, num, pl = f"{c}__k", f"{c}__t", f"coalesce({c}__num, false)", f"{c}__pl"
@@ -199,28 +189,34 @@ def _general_checks(chain: SqlChain, payload: str, fields, prefix: str, active:
             rng = "true"
         else:
             raise ValueError(f"unknown field kind {f.kind!r}")
-        exprs.append(f"coalesce({form}, false) AS {c}__form")
-        exprs.append(f"coalesce({rng}, false) AS {c}__range")
-        exprs.append(f"CAST({val} AS {f.sql_type}) AS {c}__val")
-    chain = step(chain, exprs, drop=("__t", "__num", "__pl", "__fast")).fence()
+        exprs[f"{f.column}__form"] = f"coalesce({form}, false)"
+        exprs[f"{f.column}__range"] = f"coalesce({rng}, false)"
+        exprs[f"{f.column}__val"] = f"CAST({val} AS {f.sql_type})"
+    steps.step(exprs)
 
     # 5. the first failing check, and the typed value when there is none
-    exprs = []
+    codes, values = [], {}
     for f in fields:
         c = n[f.column]
         val = f"{c}__val"
         whens = [f"WHEN {c}__k IS NULL THEN 'missing'", f"WHEN NOT {c}__form THEN 'bad_type'",
                  f"WHEN NOT {c}__range THEN 'out_of_range'"]
-        if f.rule == "positive":
-            whens.append(f"WHEN NOT coalesce({val} > 0, false) THEN 'not_positive'")
-        elif f.rule == "non_negative":
-            whens.append(f"WHEN NOT coalesce({val} >= 0, false) THEN 'negative'")
-        elif f.rule == "time":
-            whens.append(f"WHEN NOT coalesce({val} BETWEEN {MIN_TIME_MS} AND {MAX_TIME_MS}, false) "
-                         f"THEN 'implausible_time'")
-        exprs.append(f"CASE WHEN {active} THEN CASE {' '.join(whens)} END END AS {c}__scode")
-        exprs.append(f"{upper_sql(val) if f.rule == 'upper' else val} AS {c}__sval")
-    return step(chain, exprs, drop=("__k", "__form", "__range", "__val"))
+        if f.rule is not None and f.rule != "upper":
+            whens.append(f"WHEN NOT {_rule_sql(f, val)} THEN '{_RULE_CODES[f.rule]}'")
+        codes.append(f"concat({lit(f.column + ':')}, CASE {' '.join(whens)} END)")
+        values[f.column] = upper_sql(val) if f.rule == "upper" else val
+    steps.step({"value": named_struct(values), "errors": f"array_compact(array({', '.join(codes)}))"}, keep=())
+    return f"{steps.sql}[0]"
+
+
+_RULE_CODES = {"positive": "not_positive", "non_negative": "negative", "time": "implausible_time"}
+
+
+def _rule_sql(f: Field, value: str) -> str:
+    """SQL: whether a typed value keeps its field's rule."""
+    test = {"positive": f"{value} > 0", "non_negative": f"{value} >= 0",
+            "time": f"{value} BETWEEN {MIN_TIME_MS} AND {MAX_TIME_MS}"}.get(f.rule, "true")
+    return f"coalesce({test}, false)"
 
 
 _SCHEMA_KIND = {"string": "STRING", "long": "BIGINT", "decimal": "STRING", "boolean": "BOOLEAN"}
@@ -240,8 +236,9 @@ def canonical_schemas(fields, extra: dict[str, str]) -> list[str]:
 
 def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str,
                  extra_keys: dict[str, str] | None = None) -> SqlChain:
-    """Add ``<prefix><column>`` (typed value, null on error) and
-    ``<prefix><column>__code`` (error code or null) for every field.
+    """Add ``<prefix>value`` (the typed fields as a struct, each null on error) and
+    ``<prefix>errors`` (ordered ``column:code`` entries, null or empty when sound), both
+    null where ``active`` does not hold.
 
     Most payloads arrive in one canonical form: exactly the wire keys, each in
     its usual JSON type, decimals as plain strings that surely fit.  One
@@ -253,50 +250,18 @@ def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str
     schemas = canonical_schemas(fields, extra_keys or {})
     wire_groups = key_groups_of([f.wire for f in fields])
     by_wire = {f.wire: f for f in fields}
-    chain.select([
-        (f"{prefix}fg{i}",
-         f"CASE WHEN {active} AND schema_of_variant({payload}) IN {in_list(schemas)} THEN "
-         f"try_variant_get({payload}, '$', "
-         f"{lit('struct<' + ','.join(ident(k) + ':' + _SQL_KIND[by_wire[k].kind] for k in g) + '>')}) END")
-        for i, g in enumerate(wire_groups)
-    ])
-    where = {k: f"{prefix}fg{i}" for i, g in enumerate(wire_groups) for k in g}
-    plain = [f"{where[f.wire]}.{ident(f.wire)} RLIKE {lit(_fast_decimal(f.limit))}"
-             for f in fields if f.kind == "decimal"]
-    canon = " AND ".join([f"{where[fields[0].wire]} IS NOT NULL"] + plain)
-    chain.select([(f"{prefix}canon", f"coalesce({canon}, false)")])
-    _general_checks(chain, payload, fields, prefix, f"({active}) AND NOT {prefix}canon")
-    exprs = []
-    for f in fields:
-        c = f"{prefix}{f.column}"
-        val = f"CAST({where[f.wire]}.{ident(f.wire)} AS {f.sql_type})"
-        if f.rule == "positive":
-            code = f"CASE WHEN NOT coalesce({val} > 0, false) THEN 'not_positive' END"
-        elif f.rule == "non_negative":
-            code = f"CASE WHEN NOT coalesce({val} >= 0, false) THEN 'negative' END"
-        elif f.rule == "time":
-            code = (f"CASE WHEN NOT coalesce({val} BETWEEN {MIN_TIME_MS} AND {MAX_TIME_MS}, false) "
-                    f"THEN 'implausible_time' END")
-        else:
-            code = "CAST(NULL AS string)"
-        fast_val = upper_sql(val) if f.rule == "upper" else val
-        exprs.append((f"{c}__code", f"CASE WHEN {prefix}canon THEN {code} ELSE {c}__scode END"))
-        exprs.append((c, f"CASE WHEN {prefix}canon THEN {fast_val} ELSE {c}__sval END"))
-    gone = tuple(x for x in chain.columns if x.startswith(prefix) and (x.endswith("__sval") or x.endswith("__scode")))
-    gone += tuple(f"{prefix}fg{i}" for i in range(len(wire_groups))) + (f"{prefix}canon",)
-    chain.select(exprs, drop=gone)
-    return chain.fence()
-
-
-def error_list_sql(fields, prefix: str) -> str:
-    """SQL: ordered ``column:code`` entries of the fields that failed.
-
-    Built by concatenating one- or zero-element arrays (no lambda function, so
-    the projection stays in generated code).
-    """
-    parts = [
-        f"CASE WHEN {prefix}{f.column}__code IS NOT NULL "
-        f"THEN array(concat({lit(f.column + ':')}, {prefix}{f.column}__code)) ELSE CAST(array() AS array<string>) END"
-        for f in fields
-    ]
-    return f"concat({', '.join(parts)})"
+    where = {k: f"{prefix}keys.g{i}.{ident(k)}" for i, g in enumerate(wire_groups) for k in g}
+    typed = {f"g{i}": f"try_variant_get({payload}, '$', "
+                      f"{lit('struct<' + ','.join(ident(k) + ':' + _SQL_KIND[by_wire[k].kind] for k in g) + '>')})"
+             for i, g in enumerate(wire_groups)}
+    chain.select([(f"{prefix}keys", f"CASE WHEN {active} AND schema_of_variant({payload}) IN {in_list(schemas)} "
+                                    f"THEN {named_struct(typed)} END")])
+    value = {f.column: f"CAST({where[f.wire]} AS {f.sql_type})" for f in fields}
+    sound = [f"{where[f.wire]} RLIKE {lit(_fast_decimal(f.limit))}" for f in fields if f.kind == "decimal"]
+    sound += [_rule_sql(f, value[f.column]) for f in fields if f.rule is not None and f.rule != "upper"]
+    value.update({f.column: upper_sql(where[f.wire]) for f in fields if f.rule == "upper"})
+    chain.select([(f"{prefix}plain", f"CASE WHEN {' AND '.join([f'{prefix}keys IS NOT NULL', *sound])} "
+                                     f"THEN {named_struct(value)} END")], drop=(f"{prefix}keys",))
+    chain.select([(f"{prefix}checked", _general_checks(payload, fields, f"({active}) AND {prefix}plain IS NULL"))])
+    return chain.select([(f"{prefix}value", f"coalesce({prefix}plain, {prefix}checked.value)"),
+                         (f"{prefix}errors", f"{prefix}checked.errors")], drop=(f"{prefix}plain", f"{prefix}checked"))

@@ -39,6 +39,34 @@ def in_list(values) -> str:
     return "(" + ", ".join(lit(v) for v in values) + ")"
 
 
+def named_struct(fields: dict[str, str]) -> str:
+    """SQL: a struct of the given expressions by field name."""
+    return "named_struct(" + ", ".join(f"{lit(name)}, {expr}" for name, expr in fields.items()) + ")"
+
+
+ROW = "_row"  # how expressions of ``RareSteps`` call the results of the step before
+
+
+class RareSteps:
+    """Dependent computations that only few rows need, as one SQL expression.
+
+    Columns of a projection are computed for every row.  Here the steps are nested
+    ``transform`` calls over an array of one struct, which is null for rows
+    that don't need them, so those pass all steps at once.
+    """
+
+    def __init__(self, needed: str, fields: dict[str, str]):
+        self.names = list(fields)
+        self.sql = f"CASE WHEN {needed} THEN array({named_struct(fields)}) END"
+
+    def step(self, fields: dict[str, str], keep: tuple[str, ...] | None = None) -> "RareSteps":
+        """Compute ``fields`` from the step before and keep its fields too, or only those in ``keep``."""
+        kept = {name: f"{ROW}.{name}" for name in (self.names if keep is None else keep)}
+        self.sql = f"transform({self.sql}, {ROW} -> {named_struct({**kept, **fields})})"
+        self.names = [*kept, *fields]
+        return self
+
+
 FENCE_PARTITIONS = 1 << 24
 
 

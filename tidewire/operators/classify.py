@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidewire.functions.contracts import QUOTE, TRADE, TRADE_EXTRA_KEYS
-from tidewire.functions.coerce import check_fields, error_list_sql
+from tidewire.functions.coerce import check_fields
 from tidewire.functions.jsonio import ROUTES
 from tidewire.functions.sqltext import SqlChain, ident, in_list
 
@@ -77,22 +77,15 @@ def classify(frames: DataFrame, text: str = "value") -> DataFrame:
                            f"try_variant_get(payload, '$', 'struct<_:variant>') IS NOT NULL END")])
     check_fields(chain, "payload", TRADE, "_t_", "route = 'aggTrade' AND _obj", extra_keys=TRADE_EXTRA_KEYS)
     check_fields(chain, "payload", QUOTE, "_q_", "route = 'bookTicker' AND _obj")
-    trade = "named_struct(" + ", ".join(f"'{f.column}', _t_{f.column}" for f in TRADE) + ")"
-    quote = "named_struct(" + ", ".join(f"'{f.column}', _q_{f.column}" for f in QUOTE) + ")"
     decoded = base + ["decode", "stream", "stream_type", "route", "payload"]
-    chain.select([
-        ("_errors", "CASE WHEN NOT _obj THEN array('payload:bad_type') "
-                    f"WHEN route = 'aggTrade' THEN {error_list_sql(TRADE, '_t_')} "
-                    f"WHEN route = 'bookTicker' THEN {error_list_sql(QUOTE, '_q_')} END"),
-        ("_trade", trade),
-        ("_quote", quote),
-    ], keep=decoded)
+    chain.select([("_errors", "CASE WHEN NOT _obj THEN array('payload:bad_type') ELSE coalesce(_t_errors, _q_errors) END")],
+                 keep=decoded + ["_t_value", "_q_value"])
     chain.select([("status", "CASE WHEN decode <> 'ok' THEN decode WHEN route = 'unknown' THEN 'unknown_stream' "
                              "WHEN size(_errors) > 0 THEN 'invalid_payload' ELSE 'accepted' END")])
     chain.select([
         ("errors", "CASE WHEN status = 'invalid_payload' THEN _errors ELSE CAST(array() AS array<string>) END"),
-        ("trade", "CASE WHEN status = 'accepted' AND route = 'aggTrade' THEN _trade END"),
-        ("quote", "CASE WHEN status = 'accepted' AND route = 'bookTicker' THEN _quote END"),
+        ("trade", "CASE WHEN status = 'accepted' AND route = 'aggTrade' THEN _t_value END"),
+        ("quote", "CASE WHEN status = 'accepted' AND route = 'bookTicker' THEN _q_value END"),
     ], keep=decoded + ["status"])
     # Generator barrier: later filters on status/route stay above this point
     # instead of re-evaluating the contract checks inside each predicate.

@@ -61,7 +61,7 @@ def rekey(store: DataFrame, target_version: str) -> DataFrame:
     check_fields(chain, "_payload", trade_id, "_t_", "event_type = 'aggTrade'")
     check_fields(chain, "_payload", quote_id, "_q_", "event_type = 'bookTicker'")
     one = chain.build()
-    key = V.dedup_key(F.col("partition_key"), F.coalesce("_t_agg_trade_id", "_q_update_id"))
+    key = V.dedup_key(F.col("partition_key"), F.coalesce("_t_value.agg_trade_id", "_q_value.update_id"))
     new_id = F.when(F.col("schema_version") == target_version, F.col("event_id")).otherwise(
         V.event_id(F.col("event_type"), key, target_version))
     return one.select("event_id", "event_type", "schema_version", key.alias("dedup_key"), new_id.alias("new_event_id"))
