@@ -16,15 +16,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core.
+    """Deal the rows of an input evenly over all cores, unless it has far more splits.
 
-    Frame classification is CPU-bound (JSON parsing), so a table stored in one
-    or two files would otherwise use one or two cores.  Large inputs already
-    have many more splits than cores and are left as read.
+    Frame classification is CPU-bound (JSON parsing).  A split of a Parquet file
+    only holds rows if a row group starts in it, so an input cut into one split per
+    core may still keep a single core busy.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < 4 * cores:
+        return df.repartition(4 * cores)
     return df
 
 
