@@ -30,7 +30,9 @@ def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     # A pattern, since the file source takes a plain path for a folder only.
     source = source.rstrip("/")
-    return spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{source[:-1]}[{source[-1]}]")
+    frames = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{source[:-1]}[{source[-1]}]")
+    # A batch may be a single file with a single row group, which one core would read and classify alone.
+    return frames.repartition(2 * spark.sparkContext.defaultParallelism)
 
 
 def distinct_seq(df: DataFrame) -> DataFrame:
