@@ -75,3 +75,11 @@ def test_jobs_over_the_frame_table(spark, small_dir):
     hours = fr.hourly_quoted_spread(spark, small_dir)
     assert hours.columns == "symbol quote_hour quotes stood_us avg_spread avg_mid".split()
     assert hours.filter("stood_us > 3600000000 OR avg_spread < 0").count() == 0 < hours.count()
+
+
+def test_hourly_spread_makes_its_quotes_once(spark, tmp_path):
+    spark.sql("SELECT 'A' AS symbol, timestamp_seconds(id * 60) AS received_at, id AS update_id, CAST(1 AS decimal(17,8)) AS bid_price, "
+              "CAST(2 AS decimal(17,8)) AS ask_price FROM range(100)").write.parquet(f"{tmp_path}/quotes")
+    hours = hourly_spread(spark.read.parquet(f"{tmp_path}/quotes"))
+    assert hours.agg({"quotes": "sum"}).first()[0] == 100
+    assert not [f for f in hours.inputFiles() if str(tmp_path) in f]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions import values as V
 from tidewire.operators.ordered import running
+from tidewire.session import materialize
 
 HOUR_US = 3_600_000_000
 
@@ -50,7 +51,9 @@ def hourly_spread(quotes: DataFrame) -> DataFrame:
     no time.  Hours in which no quote stood have no row.
     """
     spread, mid = V.spread(F.col("bid_price"), F.col("ask_price")), V.mid_price(F.col("bid_price"), F.col("ask_price"))
-    sound = quotes.filter(spread >= 0).select("symbol", F.unix_micros("received_at").alias("at"), "update_id", spread.alias("spread"), mid.alias("mid"))
+    # Two branches read the sound quotes, which may take much work to make.
+    sound = materialize(quotes.filter(spread >= 0).select(
+        "symbol", F.unix_micros("received_at").alias("at"), "update_id", spread.alias("spread"), mid.alias("mid")))
     ended = running(sound, ["at", "update_id"], {"before": ("max", F.struct("at", "update_id", "spread", "mid"))}, by=("symbol",), inclusive=False)
     # A quote ends the one before it, whose time is cut at the hours' borders.
     hour = lambda at: F.expr(f"{at} - pmod({at}, {HOUR_US})")
