@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.schemas import FRAMES
@@ -31,8 +32,10 @@ def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     # A pattern, since the file source takes a plain path for a folder only.
     source = source.rstrip("/")
     frames = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{source[:-1]}[{source[-1]}]")
-    # A batch may be a single file with a single row group, which one core would read and classify alone.
-    return frames.repartition(2 * spark.sparkContext.defaultParallelism)
+    # A batch may be a single file with a single row group, which one core would read and classify
+    # alone.  Frames are dealt out by the event number in their text, so copies of an event stay in order.
+    number = F.regexp_extract("value", '"(?:a|u|agg_trade_id|update_id)" *: *"?([0-9]+)', 1)
+    return frames.repartition(2 * spark.sparkContext.defaultParallelism, F.when(number != "", number).otherwise(F.col("value")))
 
 
 def distinct_seq(df: DataFrame) -> DataFrame:
