@@ -72,11 +72,11 @@ def is_object(v: Column) -> Column:
 _DIGIT_START = in_list(["-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9"])
 
 
-def _fast_decimal(limit: int) -> str:
-    """Plain unsigned decimal text with at most 8 places and fewer integer
+def fast_decimal(limit: int) -> str:
+    """Pattern of plain unsigned decimal text with at most 8 places and fewer integer
     digits than ``limit`` has zeros: surely exact and in range."""
     digits = len(str(limit)) - 1
-    return f"^[0-9]{{1,{digits}}}([.][0-9]{{0,8}})?$"
+    return f"[0-9]{{1,{digits}}}(?:[.][0-9]{{0,8}})?"
 
 
 def _places_sql(int_part: str, frac: str, exp_text: str) -> str:
@@ -141,7 +141,7 @@ def _general_checks(payload: str, fields, needed: str) -> str:
             needs = f"{c}__k IN {_DIGIT_START} AND NOT {c}__t RLIKE {lit(INTEGER)}"
             exprs[f"{f.column}__fast"] = "false"
         elif f.kind == "decimal":
-            fast = lit(_fast_decimal(f.limit))
+            fast = lit(f"^{fast_decimal(f.limit)}$")
             needs = f"{c}__t IS NOT NULL AND NOT coalesce({c}__t RLIKE {fast}, false)"
             exprs[f"{f.column}__fast"] = f"coalesce({c}__t RLIKE {fast}, false)"
         else:
@@ -202,7 +202,7 @@ def _general_checks(payload: str, fields, needed: str) -> str:
         whens = [f"WHEN {c}__k IS NULL THEN 'missing'", f"WHEN NOT {c}__form THEN 'bad_type'",
                  f"WHEN NOT {c}__range THEN 'out_of_range'"]
         if f.rule is not None and f.rule != "upper":
-            whens.append(f"WHEN NOT {_rule_sql(f, val)} THEN '{_RULE_CODES[f.rule]}'")
+            whens.append(f"WHEN NOT {rule_sql(f, val)} THEN '{_RULE_CODES[f.rule]}'")
         codes.append(f"concat({lit(f.column + ':')}, CASE {' '.join(whens)} END)")
         values[f.column] = upper_sql(val) if f.rule == "upper" else val
     steps.step({"value": named_struct(values), "errors": f"array_compact(array({', '.join(codes)}))"}, keep=())
@@ -212,7 +212,7 @@ def _general_checks(payload: str, fields, needed: str) -> str:
 _RULE_CODES = {"positive": "not_positive", "non_negative": "negative", "time": "implausible_time"}
 
 
-def _rule_sql(f: Field, value: str) -> str:
+def rule_sql(f: Field, value: str) -> str:
     """SQL: whether a typed value keeps its field's rule."""
     test = {"positive": f"{value} > 0", "non_negative": f"{value} >= 0",
             "time": f"{value} BETWEEN {MIN_TIME_MS} AND {MAX_TIME_MS}"}.get(f.rule, "true")
@@ -257,8 +257,8 @@ def check_fields(chain: SqlChain, payload: str, fields, prefix: str, active: str
     chain.select([(f"{prefix}keys", f"CASE WHEN {active} AND schema_of_variant({payload}) IN {in_list(schemas)} "
                                     f"THEN {named_struct(typed)} END")])
     value = {f.column: f"CAST({where[f.wire]} AS {f.sql_type})" for f in fields}
-    sound = [f"{where[f.wire]} RLIKE {lit(_fast_decimal(f.limit))}" for f in fields if f.kind == "decimal"]
-    sound += [_rule_sql(f, value[f.column]) for f in fields if f.rule is not None and f.rule != "upper"]
+    sound = [f"{where[f.wire]} RLIKE {lit(f"^{fast_decimal(f.limit)}$")}" for f in fields if f.kind == "decimal"]
+    sound += [rule_sql(f, value[f.column]) for f in fields if f.rule is not None and f.rule != "upper"]
     value.update({f.column: upper_sql(where[f.wire]) for f in fields if f.rule == "upper"})
     chain.select([(f"{prefix}plain", f"CASE WHEN {' AND '.join([f'{prefix}keys IS NOT NULL', *sound])} "
                                      f"THEN {named_struct(value)} END")], drop=(f"{prefix}keys",))

@@ -23,8 +23,12 @@ def upper_sql(expr: str) -> str:
     Spark's ``upper`` maps case through ICU, which is slow per row; for ASCII
     text the plain letter mapping gives the same result.
     """
-    return (f"CASE WHEN {expr} RLIKE '^[\\x00-\\x7F]*$' THEN translate({expr}, '{_LOWER}', '{_UPPER}') "
-            f"ELSE upper({expr}) END")
+    return f"CASE WHEN {expr} RLIKE '^[\\x00-\\x7F]*$' THEN {ascii_upper_sql(expr)} ELSE upper({expr}) END"
+
+
+def ascii_upper_sql(expr: str) -> str:
+    """SQL: ``expr`` with ASCII small letters in upper case (other characters kept)."""
+    return f"translate({expr}, '{_LOWER}', '{_UPPER}')"
 
 
 def ascii_lower_sql(expr: str) -> str:
@@ -117,8 +121,9 @@ class SqlChain:
         A ``COALESCE`` hint with more partitions than any input has keeps every
         partition as it is (no shuffle, no merge) but is executed outside fused
         code, so the projections on either side compile into separate
-        functions.  Long chains of checks need this to stay within the JVM's
-        64 KB method limit; beyond it Spark silently drops code generation.
+        functions.  Long chains of checks need this twice over: beyond 64 KB a
+        method is refused and Spark silently drops code generation; beyond 8000
+        bytes the JVM accepts it but never compiles it, and interprets it per row.
         """
         self.depth += 1
         self.sql = f"SELECT /*+ COALESCE({FENCE_PARTITIONS}) */ * FROM ({self.sql}) AS _s{self.depth}"

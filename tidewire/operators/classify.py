@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidewire.functions.contracts import QUOTE, TRADE, TRADE_EXTRA_KEYS
+from tidewire.functions.contracts import CONTRACTS, QUOTE, TRADE, TRADE_EXTRA_KEYS
 from tidewire.functions.coerce import check_fields
 from tidewire.functions.jsonio import ROUTES
 from tidewire.functions.sqltext import SqlChain, ident, in_list
+from tidewire.functions.usual_form import PAYLOAD, STREAM, parts_sql, typed_sql
 
 CLASSIFY_COLUMNS = [
     "decode", "stream", "stream_type", "route", "payload",
@@ -44,42 +45,63 @@ def _strict_parse_sql(text: str) -> str:
 
 
 def _decode(chain: SqlChain, text: str) -> SqlChain:
+    """Adds decode, stream, stream_type and route, and what the payload is made of:
+    ``_parts`` of a frame in the usual form, else ``_parsed``."""
     base = list(chain.columns)
-    # The parse sits below a generator: filters on its results are not pushed
-    # beneath it, so the JSON is parsed exactly once per frame.
-    chain.generate(f"explode(array({_strict_parse_sql(text)})) AS _p", ["_p"])
+    # Both readings sit below a generator: filters on their results are not pushed
+    # beneath it, so a frame is read exactly once.
+    parts = parts_sql(ident(text), CONTRACTS, {"aggTrade": tuple(TRADE_EXTRA_KEYS)})
+    chain.generate(f"explode(array({parts})) AS _cut", ["_cut"])
+    chain.select([("_parts", "CASE WHEN get(_cut, 0) = '' THEN _cut END")], drop=("_cut",))
+    chain.generate(f"explode(array(CASE WHEN _parts IS NULL THEN {_strict_parse_sql(text)} END)) AS _p", ["_p"])
+    base.append("_parts")
     chain.select([("_doc", "CASE WHEN try_variant_get(_p.w, '$[1]', 'bigint') = _p.h "
                            "THEN try_variant_get(_p.w, '$[0]', 'variant') END")], keep=base)
     chain.select([("_frame", "try_variant_get(_doc, '$', 'struct<stream:variant,data:variant>')")])
-    chain.select([("decode", "CASE WHEN _doc IS NULL THEN 'malformed_json' WHEN _frame IS NULL THEN 'bad_frame' "
+    chain.select([("decode", "CASE WHEN _parts IS NOT NULL THEN 'ok' "
+                             "WHEN _doc IS NULL THEN 'malformed_json' WHEN _frame IS NULL THEN 'bad_frame' "
                              "WHEN _frame.stream IS NOT NULL AND schema_of_variant(_frame.stream) <> 'STRING' "
                              "THEN 'bad_frame' ELSE 'ok' END")])
     chain.select([
-        ("stream", "CASE WHEN decode = 'ok' THEN coalesce(try_variant_get(_frame.stream, '$', 'string'), '') END"),
-        ("payload", "CASE WHEN decode = 'ok' THEN coalesce(_frame.data, _doc) END"),
+        ("stream", f"CASE WHEN _parts IS NOT NULL THEN get(_parts, {STREAM}) "
+                   "WHEN decode = 'ok' THEN coalesce(try_variant_get(_frame.stream, '$', 'string'), '') END"),
+        ("_parsed", "CASE WHEN decode = 'ok' THEN coalesce(_frame.data, _doc) END"),
     ], keep=base + ["decode"])
     chain.select([("stream_type", "CASE WHEN contains(stream, '@') THEN substring_index(stream, '@', -1) END")])
     chain.select([("route", f"CASE WHEN decode = 'ok' THEN CASE WHEN stream_type IN {in_list(ROUTES)} "
                             f"THEN stream_type ELSE 'unknown' END END")])
-    return chain.select([], keep=base + ["decode", "stream", "stream_type", "route", "payload"]).fence()
+    return chain.select([], keep=base + ["decode", "stream", "stream_type", "route", "_parsed"]).fence()
+
+
+def _payload_sql(parts_text: str) -> str:
+    """SQL: the payload, parsed from its text where the frame was in the usual form."""
+    return f"coalesce(_parsed, try_parse_json({parts_text}))"
 
 
 def decode_frames(frames: DataFrame, text: str = "value") -> DataFrame:
     """Add decode, stream, stream_type, route and payload to every row."""
-    return _decode(SqlChain(frames), text).build()
+    base = list(frames.columns)
+    chain = _decode(SqlChain(frames), text)
+    chain.select([("payload", _payload_sql(f"get(_parts, {PAYLOAD})"))], keep=base + ["decode", "stream", "stream_type", "route"])
+    return chain.build()
 
 
 def classify(frames: DataFrame, text: str = "value") -> DataFrame:
     """Classify every row of ``frames`` (any columns, frame text in ``text``)."""
     base = list(frames.columns)
     chain = _decode(SqlChain(frames), text)
-    chain.select([("_obj", f"CASE WHEN route IN {in_list(ROUTES)} THEN "
-                           f"try_variant_get(payload, '$', 'struct<_:variant>') IS NOT NULL END")])
-    check_fields(chain, "payload", TRADE, "_t_", "route = 'aggTrade' AND _obj", extra_keys=TRADE_EXTRA_KEYS)
-    check_fields(chain, "payload", QUOTE, "_q_", "route = 'bookTicker' AND _obj")
-    decoded = base + ["decode", "stream", "stream_type", "route", "payload"]
-    chain.select([("_errors", "CASE WHEN NOT _obj THEN array('payload:bad_type') ELSE coalesce(_t_errors, _q_errors) END")],
-                 keep=decoded + ["_t_value", "_q_value"])
+    decoded = base + ["decode", "stream", "stream_type", "route", "_text", "_parsed"]
+    chain.select([("_text", f"get(_parts, {PAYLOAD})"),
+                  ("_trade", f"CASE WHEN _parts IS NOT NULL AND route = 'aggTrade' THEN {typed_sql('_parts', TRADE)} END"),
+                  ("_quote", f"CASE WHEN _parts IS NOT NULL AND route = 'bookTicker' THEN {typed_sql('_parts', QUOTE)} END")],
+                 drop=("_parts",))
+    # Only frames not read so far go through the checks below.
+    chain.select([("_open", f"CASE WHEN _trade IS NULL AND _quote IS NULL AND route IN {in_list(ROUTES)} THEN {_payload_sql('_text')} END")]).fence()
+    chain.select([("_obj", "CASE WHEN _open IS NOT NULL THEN try_variant_get(_open, '$', 'struct<_:variant>') IS NOT NULL END")])
+    check_fields(chain, "_open", TRADE, "_t_", "route = 'aggTrade' AND _obj", extra_keys=TRADE_EXTRA_KEYS).fence()
+    check_fields(chain, "_open", QUOTE, "_q_", "route = 'bookTicker' AND _obj")
+    chain.select([("_errors", "CASE WHEN NOT _obj THEN array('payload:bad_type') ELSE coalesce(_t_errors, _q_errors) END"),
+                  ("_t_value", "coalesce(_trade, _t_value)"), ("_q_value", "coalesce(_quote, _q_value)")], keep=decoded)
     chain.select([("status", "CASE WHEN decode <> 'ok' THEN decode WHEN route = 'unknown' THEN 'unknown_stream' "
                              "WHEN size(_errors) > 0 THEN 'invalid_payload' ELSE 'accepted' END")])
     chain.select([
@@ -91,4 +113,6 @@ def classify(frames: DataFrame, text: str = "value") -> DataFrame:
     # instead of re-evaluating the contract checks inside each predicate.
     cols = list(chain.columns)
     chain.generate(f"inline(array(struct({', '.join(ident(c) for c in cols)})))", cols, keep=[])
-    return chain.build()
+    # Above it, so that jobs which need no payload parse none.
+    chain.select([("payload", _payload_sql("_text"))], drop=("_text", "_parsed"))
+    return chain.select([], keep=base + CLASSIFY_COLUMNS).build()
