@@ -23,6 +23,8 @@ UNKNOWN = "und"
 LONGEST = 3
 #: Text that makes up one shard.
 SHARD_BYTES = 6 << 20
+#: Text of a shard that is hashed at once.
+_READ_BYTES = 1 << 20
 #: Local counts that one part of the union holds, by bytes of text.
 _PART_BYTES = 8 << 20
 #: Size of the filter that the second pass carries, whatever the size of the corpus.
@@ -41,9 +43,9 @@ def phrases(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> Iterato
     words, up to ``LONGEST``.  ``seeds`` tell the documents' languages apart."""
     hashes, first = word_hashes(data, offsets, _BETWEEN)
     starts, _, _ = word_spans(data, offsets, _BETWEEN)
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    owner = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
     # Words of one piece share their document and the number of breaks before them.
-    piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts) + owner
+    piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts).astype(np.int32) + owner
     del starts
     total = seeds[owner]
     for size in range(1, min(LONGEST, len(hashes)) + 1):
@@ -53,6 +55,18 @@ def phrases(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> Iterato
         yield mix(total[at] + np.uint64(size)), at.astype(np.int32)
 
 
+def _all_hashes(shard: pa.RecordBatch) -> np.ndarray:
+    """The sorted hashes of all phrases of a shard.  A few documents are read at a time,
+    so the words' places and hashes are held for those only."""
+    every = [np.zeros(0, np.uint64)]
+    for block in blocks([shard], limit=_READ_BYTES):
+        every += (own for own, _ in phrases(*utf8(block.column("text")), _seeds(block.column("lang").to_pylist())))
+    joined = np.concatenate(every)
+    every.clear()
+    joined.sort()
+    return joined
+
+
 def _pack(hashes: np.ndarray) -> bytes:
     """Ascending 32-bit hashes as compressed gaps, bytes of equal weight together."""
     return _ZSTD.compress(np.diff(hashes, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
@@ -78,16 +92,16 @@ def _local_phrases(total_bytes: int, part_bits: int):
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, limit=SHARD_BYTES):
-            data, offsets = utf8(block.column("text"))
-            below = max(math.ceil(SUPPORT * len(data) / max(total_bytes, 1)), 1) - 1
-            every = np.concatenate([np.zeros(0, np.uint64), *(own for own, _ in phrases(data, offsets, _seeds(block.column("lang").to_pylist())))])
-            every.sort()
-            first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
-            counts = np.diff(first, append=len(every))
-            hashes, counts = every[first[counts > below]], np.minimum(counts[counts > below] - below, SUPPORT).astype(np.uint8)
+            size = len(utf8(block.column("text"))[0])
+            below = max(math.ceil(SUPPORT * size / max(total_bytes, 1)), 1) - 1
+            every = _all_hashes(block)
+            first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)]).astype(np.int32)
+            counts = np.diff(first, append=np.int32(len(every)))
+            often = counts > below
+            hashes = every[first[often]]
             del every, first
-            part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64)
-            cuts = np.searchsorted(part, np.arange((1 << part_bits) + 1)).tolist()
+            counts = np.minimum(counts[often] - below, SUPPORT).astype(np.uint8)
+            cuts = [*np.searchsorted(hashes, np.arange(1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)).tolist(), len(hashes)]
             within = (hashes >> np.uint64(32 - part_bits)).astype(np.uint32)
             rows = [(k, _pack(within[a:b]), counts[a:b].tobytes(), below) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a or below]
             if rows:
