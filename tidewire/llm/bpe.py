@@ -127,9 +127,6 @@ class Encoder:
         self.pieces: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
 
-    def __reduce__(self):
-        return Encoder, (self.merger.ranks,)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian 32-bit integers."""
         if len(self.stretches) > REMEMBERED:
