@@ -104,10 +104,10 @@ def shuffled(small_dir):
 def test_streams_are_complete_whatever_the_order(spark, shuffled):
     from tidewire.plans.frames import ingest_counters
     from tidewire.plans.landing import rejected_record_landing
-    assert sm.stream_ingest_counters(spark, shuffled).first() == ingest_counters(spark, shuffled).first()
+    assert sm.stream_ingest_counters(spark, shuffled, max_files_per_trigger=1).first() == ingest_counters(spark, shuffled).first()
     columns = ["seq", "status", "errors", "raw", "ingest_hour"]
-    streamed, landed = (sorted(map(repr, job(spark, shuffled).select(*columns).collect()))
-                        for job in (sm.stream_rejected_landing, rejected_record_landing))
+    streamed, landed = (sorted(map(repr, job.select(*columns).collect()))
+                        for job in (sm.stream_rejected_landing(spark, shuffled, max_files_per_trigger=1), rejected_record_landing(spark, shuffled)))
     assert streamed == landed
 
 
@@ -129,11 +129,13 @@ def test_guard_rejects_one_wrong_clock_and_lands_the_rest(spark, tmp_path):
                                  "value": [r[2] for r in part]}), path)
         os.utime(path, (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
     rejected_dir = f"{folder}/rejected"
-    landed = sm.guarded_stream_landing(spark, folder, base_dir=f"{folder}/store", rejected_dir=rejected_dir, checkpoint_dir=f"{folder}/cp")
+    landed = sm.guarded_stream_landing(spark, folder, base_dir=f"{folder}/store", rejected_dir=rejected_dir, checkpoint_dir=f"{folder}/cp",
+                                       max_files_per_trigger=1)
     assert landed.count() == 39
     (record,) = spark.read.json(rejected_dir).collect()
     assert (record.seq, record.status, record.errors) == (0, "invalid_payload", ["trade_time_ms:implausible_time"])
-    again = sm.guarded_stream_landing(spark, folder, base_dir=f"{folder}/store", rejected_dir=rejected_dir, checkpoint_dir=f"{folder}/cp")
+    again = sm.guarded_stream_landing(spark, folder, base_dir=f"{folder}/store", rejected_dir=rejected_dir, checkpoint_dir=f"{folder}/cp",
+                                       max_files_per_trigger=1)
     assert again.count() == 39
 
 
@@ -151,3 +153,13 @@ def test_heartbeats_go_on_across_batches_and_restarts(spark, arrival, batch, tmp
         assert sm.heartbeat_stream(spark, str(source), f"{tmp_path}/log", f"{tmp_path}/cp").batches == 2
     got = spark.read.parquet(f"{tmp_path}/log/heartbeats").select(*columns)
     assert sorted(got.collect()) == sorted(want.collect()) and got.count() > 2
+
+
+def test_a_backlog_of_small_files_costs_few_batches_and_files(spark, small_dir, tmp_path):
+    """The sample frames in eight files: one micro-batch."""
+    table = pq.read_table(table_path(small_dir, "frames")).sort_by("seq")
+    os.mkdir(table_path(str(tmp_path), "frames"))
+    for i in range(8):
+        pq.write_table(table.take(pa.array(range(i, table.num_rows, 8))), os.path.join(table_path(str(tmp_path), "frames"), f"part-{i}.parquet"))
+    sm.stream_rejected_landing(spark, str(tmp_path), f"{tmp_path}/rejected", f"{tmp_path}/cp")
+    assert len(os.listdir(f"{tmp_path}/cp/commits")) <= 2 * 2  # a batch, perhaps an empty one, and their checksums

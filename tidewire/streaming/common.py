@@ -21,17 +21,23 @@ class StreamReport:
     batches: int = 0  # micro-batches that read input rows
 
 
-def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Frames arriving as Parquet files, oldest file first,
-    ``max_files_per_trigger`` files per micro-batch.  ``source`` is a folder of
-    files or one file."""
+#: Parquet bytes that one micro-batch reads of a backlog.
+BATCH_BYTES = 256 << 20
+
+
+def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Frames arriving as Parquet files, oldest file first, ``max_files_per_trigger``
+    files per micro-batch.  Without it a micro-batch takes ``BATCH_BYTES``: each one is
+    planned anew, which for a backlog of small files costs more than reading them.
+    ``source`` is a folder of files or one file."""
     prepare(spark)
     # Keys seen so far can outgrow memory, so their store keeps them on disk.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     # A pattern, since the file source takes a plain path for a folder only.
     source = source.rstrip("/")
-    frames = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{source[:-1]}[{source[-1]}]")
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    frames = spark.readStream.schema(FRAMES).option(*limit).parquet(f"{source[:-1]}[{source[-1]}]")
     # A batch may be a single file with a single row group, which one core would read and classify
     # alone.  Frames are dealt out by the event number in their text, so copies of an event stay in order.
     number = F.regexp_extract("value", '"(?:a|u|agg_trade_id|update_id)" *: *"?([0-9]+)', 1)

@@ -30,7 +30,7 @@ DEDUP_COLUMNS = ["event_id", "seq", "event_type", "partition_key", "occurred_at"
 
 
 def running_counters(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                     max_files_per_trigger: int = 1) -> StreamReport:
+                     max_files_per_trigger: int | None = 1) -> StreamReport:
     """Keep ingestion totals across micro-batches; after every batch the
     complete totals row is written to ``out_dir/batch_id=N`` (rewritten if the
     batch is replayed after a failure, so a restart never double-counts).
@@ -62,15 +62,15 @@ def latest_counters(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_ingest_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running ingestion totals over the frame table read as a stream."""
     base = work_dir(spark, "stream-counters")
     out_dir, checkpoint = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
-    running_counters(spark, table_path(data_dir, "frames"), out_dir, checkpoint)
+    running_counters(spark, table_path(data_dir, "frames"), out_dir, checkpoint, max_files_per_trigger)
     return latest_counters(spark, out_dir)
 
 
-def heartbeat_stream(spark: SparkSession, source: str, log_dir: str, checkpoint: str, max_files_per_trigger: int = 1) -> StreamReport:
+def heartbeat_stream(spark: SparkSession, source: str, log_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1) -> StreamReport:
     """Append the service's heartbeats to ``log_dir/heartbeats`` while frames
     arrive in seq order.
 
@@ -99,11 +99,11 @@ def heartbeat_stream(spark: SparkSession, source: str, log_dir: str, checkpoint:
 
 
 def stream_ingest_heartbeats(spark: SparkSession, data_dir: str, log_dir: str | None = None,
-                             checkpoint: str | None = None) -> DataFrame:
+                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The heartbeat log of the frame table read as a stream."""
     base = work_dir(spark, "stream-heartbeats")
     log_dir = log_dir or f"{base}/log"
-    heartbeat_stream(spark, table_path(data_dir, "frames"), log_dir, checkpoint or f"{base}/checkpoint")
+    heartbeat_stream(spark, table_path(data_dir, "frames"), log_dir, checkpoint or f"{base}/checkpoint", max_files_per_trigger)
     return spark.read.parquet(f"{log_dir}/heartbeats").drop("batch_id")
 
 
@@ -130,7 +130,7 @@ def deduplicated_events(frames: DataFrame, event_type: str, delay: str,
 
 def dedup_streams(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                   delay: str = "10 minutes", schema_version: str = V.DEFAULT_SCHEMA_VERSION,
-                  source_name: str = V.DEFAULT_SOURCE, max_files_per_trigger: int = 1,
+                  source_name: str = V.DEFAULT_SOURCE, max_files_per_trigger: int | None = 1,
                   max_ahead: str | None = None) -> StreamReport:
     """Deduplicated envelopes as Parquet, one query and checkpoint per event type."""
     report = StreamReport([], [])
@@ -149,11 +149,12 @@ def dedup_streams(spark: SparkSession, source: str, out_dir: str, checkpoint_dir
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, delay: str = "10 minutes",
                         schema_version: str = V.DEFAULT_SCHEMA_VERSION, out_dir: str | None = None,
-                        checkpoint_dir: str | None = None, max_ahead: str | None = None) -> DataFrame:
+                        checkpoint_dir: str | None = None, max_ahead: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming replay-safe deduplication over the frame table read as a stream."""
     base = work_dir(spark, "stream-dedup")
     report = dedup_streams(spark, table_path(data_dir, "frames"), out_dir or f"{base}/out", checkpoint_dir or f"{base}/checkpoint",
-                           delay, schema_version, max_ahead=max_ahead)
+                           delay, schema_version, max_files_per_trigger=max_files_per_trigger, max_ahead=max_ahead)
     parts = [spark.read.parquet(p) for p in report.output_paths]
     return parts[0].unionByName(parts[1]).select(*DEDUP_COLUMNS)
 
@@ -162,7 +163,7 @@ def hourly_landing_streams(spark: SparkSession, source: str, base_dir: str, chec
                            prefix: str = DEFAULT_PREFIX, delay: str = "10 minutes",
                            schema_version: str = V.DEFAULT_SCHEMA_VERSION,
                            source_name: str = V.DEFAULT_SOURCE,
-                           max_files_per_trigger: int = 1, max_ahead: str | None = None) -> StreamReport:
+                           max_files_per_trigger: int | None = 1, max_ahead: str | None = None) -> StreamReport:
     """Land deduplicated, landable envelopes as hourly JSON Lines while frames
     arrive: ``base_dir/prefix/<event type>/ingest_hour=...``, one file sink and
     one checkpoint per event type."""
@@ -193,32 +194,32 @@ def read_landed_streams(spark: SparkSession, report: StreamReport) -> DataFrame:
 def stream_hourly_landing(spark: SparkSession, data_dir: str, base_dir: str | None = None, prefix: str = DEFAULT_PREFIX,
                           schema_version: str = V.DEFAULT_SCHEMA_VERSION, source: str = V.DEFAULT_SOURCE,
                           delay: str = "10 minutes", checkpoint_dir: str | None = None,
-                          max_ahead: str | None = None) -> DataFrame:
+                          max_ahead: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming landing job over the frame table read as a stream.  Run
     again with the same folders, it goes on where it stopped."""
     base = work_dir(spark, "stream-landing")
     report = hourly_landing_streams(spark, table_path(data_dir, "frames"), base_dir or f"{base}/store",
                                     checkpoint_dir or f"{base}/checkpoint", prefix, delay, schema_version, source,
-                                    max_ahead=max_ahead)
+                                    max_files_per_trigger, max_ahead)
     return read_landed_streams(spark, report)
 
 
 def guarded_stream_landing(spark: SparkSession, data_dir: str, base_dir: str | None = None, rejected_dir: str | None = None,
                            prefix: str = DEFAULT_PREFIX, schema_version: str = V.DEFAULT_SCHEMA_VERSION,
                            source: str = V.DEFAULT_SOURCE, delay: str = "10 minutes", checkpoint_dir: str | None = None,
-                           max_ahead: str = "1 hour") -> DataFrame:
+                           max_ahead: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming landing job with trades from the future rejected, so that
     one wrong clock cannot make later trades late."""
     base = work_dir(spark, "guarded-landing")
     checkpoint_dir = checkpoint_dir or f"{base}/checkpoint"
     rejected_landing_stream(spark, table_path(data_dir, "frames"), rejected_dir or f"{base}/rejected",
-                            f"{checkpoint_dir}/rejected", max_ahead=max_ahead)
+                            f"{checkpoint_dir}/rejected", max_files_per_trigger, max_ahead)
     return stream_hourly_landing(spark, data_dir, base_dir or f"{base}/store", prefix, schema_version, source, delay,
-                                 checkpoint_dir, max_ahead)
+                                 checkpoint_dir, max_ahead, max_files_per_trigger)
 
 
 def rejected_landing_stream(spark: SparkSession, source: str, rejected_dir: str, checkpoint: str,
-                            max_files_per_trigger: int = 1, max_ahead: str | None = None) -> StreamReport:
+                            max_files_per_trigger: int | None = 1, max_ahead: str | None = None) -> StreamReport:
     """Every rejected frame, once per seq, as hourly JSON Lines."""
     frames = frame_stream(spark, source, max_files_per_trigger)
     rej = distinct_seq(rejected(reject_future_trades(classify(frames), max_ahead)))
@@ -233,9 +234,9 @@ def rejected_landing_stream(spark: SparkSession, source: str, rejected_dir: str,
 
 
 def stream_rejected_landing(spark: SparkSession, data_dir: str, rejected_dir: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming rejected-record sink over the frame table read as a stream."""
     base = work_dir(spark, "stream-rejected")
     rejected_dir = rejected_dir or f"{base}/rejected"
-    rejected_landing_stream(spark, table_path(data_dir, "frames"), rejected_dir, checkpoint or f"{base}/checkpoint")
+    rejected_landing_stream(spark, table_path(data_dir, "frames"), rejected_dir, checkpoint or f"{base}/checkpoint", max_files_per_trigger)
     return read_hourly(spark, rejected_dir, REJECT)
