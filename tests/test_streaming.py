@@ -156,10 +156,12 @@ def test_heartbeats_go_on_across_batches_and_restarts(spark, arrival, batch, tmp
 
 
 def test_a_backlog_of_small_files_costs_few_batches_and_files(spark, small_dir, tmp_path):
-    """The sample frames in eight files: one micro-batch."""
+    """The sample frames in eight files: one micro-batch, and a few files per hour."""
     table = pq.read_table(table_path(small_dir, "frames")).sort_by("seq")
     os.mkdir(table_path(str(tmp_path), "frames"))
     for i in range(8):
         pq.write_table(table.take(pa.array(range(i, table.num_rows, 8))), os.path.join(table_path(str(tmp_path), "frames"), f"part-{i}.parquet"))
-    sm.stream_rejected_landing(spark, str(tmp_path), f"{tmp_path}/rejected", f"{tmp_path}/cp")
+    landed = sm.stream_rejected_landing(spark, str(tmp_path), f"{tmp_path}/rejected", f"{tmp_path}/cp")
     assert len(os.listdir(f"{tmp_path}/cp/commits")) <= 2 * 2  # a batch, perhaps an empty one, and their checksums
+    files = landed.select("ingest_hour", F.input_file_name().alias("file")).distinct().groupBy("ingest_hour").count()
+    assert files.agg(F.max("count")).first()[0] <= 4

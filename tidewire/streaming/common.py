@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.schemas import FRAMES
 from tidewire.session import prepare
+from tidewire.sinks.json_lines import HOUR_COLUMN
 
 
 @dataclass
@@ -23,6 +24,8 @@ class StreamReport:
 
 #: Parquet bytes that one micro-batch reads of a backlog.
 BATCH_BYTES = 256 << 20
+#: Files that one micro-batch writes for an hour, at most.
+HOUR_WRITERS = 4
 
 
 def frame_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,6 +53,13 @@ def distinct_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+def gather_hours(df: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of an hour together before they are written by hour, in
+    ``HOUR_WRITERS`` tasks by ``key``.  Otherwise every task of a micro-batch writes a
+    small file for every hour that it meets."""
+    return df.repartition(HOUR_COLUMN, F.pmod(F.xxhash64(key), F.lit(HOUR_WRITERS)))
+
+
 def run(query: StreamingQuery, report: StreamReport, name: str) -> None:
     """Wait for an ``availableNow`` query and add its progress to ``report``.
 

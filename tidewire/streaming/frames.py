@@ -20,7 +20,7 @@ from tidewire.schemas import ENVELOPE, ENVELOPE_COLUMNS, REJECT
 from tidewire.session import materialize, work_dir
 from tidewire.sinks.json_lines import HOUR_COLUMN, TIMESTAMP_FORMAT, read_hourly
 from tidewire.sources.tables import table_path
-from tidewire.streaming.common import StreamReport, distinct_seq, frame_stream, run
+from tidewire.streaming.common import StreamReport, distinct_seq, frame_stream, gather_hours, run
 
 log = logging.getLogger(__name__)
 
@@ -225,7 +225,7 @@ def rejected_landing_stream(spark: SparkSession, source: str, rejected_dir: str,
     rej = distinct_seq(rejected(reject_future_trades(classify(frames), max_ahead)))
     rej = rej.select(*[c for c in REJECT.fieldNames() if c != HOUR_COLUMN],
                      V.hour_key(F.col("received_at")).alias(HOUR_COLUMN))
-    query = (rej.writeStream.format("json").outputMode("append")
+    query = (gather_hours(rej, "seq").writeStream.format("json").outputMode("append")
              .partitionBy(HOUR_COLUMN).option("timestampFormat", TIMESTAMP_FORMAT)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(rejected_dir))
     report = StreamReport([rejected_dir], [checkpoint])
