@@ -171,7 +171,7 @@ def hourly_landing_streams(spark: SparkSession, source: str, base_dir: str, chec
     for event_type in ROUTED:
         frames = frame_stream(spark, source, max_files_per_trigger)
         events = deduplicated_events(frames, event_type, delay, schema_version, source_name, max_ahead)
-        events = events.filter(is_landable()).select(*ENVELOPE_COLUMNS)
+        events = gather_hours(events.filter(is_landable()).select(*ENVELOPE_COLUMNS), "event_id")
         path, cp = f"{base_dir.rstrip('/')}/{prefix}/{event_type}", f"{checkpoint_dir}/{event_type}"
         query = (events.writeStream.format("json").outputMode("append")
                  .partitionBy(HOUR_COLUMN).option("timestampFormat", TIMESTAMP_FORMAT)
