@@ -364,3 +364,14 @@ def test_near_copies_of_a_large_group_match_brute_force(spark):
     assert 1 < len(set(group)) < len(texts) - 50
     got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts)).collect()}
     assert [got[k] for k in range(len(texts))] == group
+
+
+def test_documents_that_meet_too_late_in_their_lists_are_no_candidates(spark):
+    """Made-up sets: 1 and 2 are near copies, so are 3 and 4; 1 and 3 share one shingle beside the head's."""
+    from tidewire.llm.near_duplicates import _below_one_head
+    head = list(range(1000, 1100))
+    first, second = [*range(30), *range(60, 69)], [*range(30, 50), *range(70, 89)]
+    sets = {0: head, 1: head + first + [55], 2: head + first, 3: head + second + [55], 4: head + second}
+    members = spark.createDataFrame([(i, 0, i, True) for i in range(1, 5)], "id long, head long, component long, apart boolean")
+    found = _below_one_head(members, spark.createDataFrame(list(sets.items()), "id long, shingles array<long>"))
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (3, 4)]

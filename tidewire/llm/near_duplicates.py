@@ -152,10 +152,11 @@ def _below_one_head(members: DataFrame, sets: DataFrame) -> DataFrame:
     posted = materialize(ranked.select("head", "id", "component", "apart", "size", "n", F.size("shared").alias("n_shared"), "ahead", "behind", F.posexplode(
         F.expr("slice(shared, 1, greatest(ahead, behind, 0))")).alias("place", "t")).withColumn("shingle", F.col("t.shingle")).drop("t"))
     left, right = (posted.filter(f"place < {reach}").select("head", "shingle", F.col("id").alias(x), *[
-        F.col(c).alias(f"{x}_{c}") for c in ("component", "apart", "size", "n", "n_shared")]) for x, reach in (("a", "ahead"), ("b", "behind")))
+        F.col(c).alias(f"{x}_{c}") for c in ("component", "apart", "size", "n", "n_shared", "place")]) for x, reach in (("a", "ahead"), ("b", "behind")))
     return left.join(right, ["head", "shingle"]).filter(
         (F.col("a_component") != F.col("b_component")) & (~F.col("b_apart") | (F.col("a") < F.col("b")))
-        & F.expr(f"2 * least(a_n_shared, b_n_shared) + 0.001 >= a_n + b_n - {q} * (a_size + b_size)")).select("a", "b").distinct()
+        # Where two documents meet first, all they have in common is still to come; later meetings need not give the pair again.
+        & F.expr(f"2 * least(a_n_shared - a_place, b_n_shared - b_place) + 0.001 >= a_n + b_n - {q} * (a_size + b_size)")).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
